@@ -45,7 +45,8 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql})")
     return [tuple(norm(v) for v in row) for row in rel.fetchall()]
 
 
