@@ -40,3 +40,14 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared folder if the context has none yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    sc.setCheckpointDir(folder)
+    return folder
