@@ -29,8 +29,8 @@ def daily_store_revenue(spark: SparkSession, source) -> DataFrame:
     )
     zero = F.lit(0).cast("decimal(22,2)")
     return per_txn.groupBy("store", "saledate").agg(
-        F.coalesce(F.sum("p_amt"), zero).alias("purchase_amt"),
-        F.coalesce(F.sum("r_amt"), zero).alias("return_amt"),
+        F.coalesce(F.sum("p_amt"), zero).cast("decimal(22,2)").alias("purchase_amt"),
+        F.coalesce(F.sum("r_amt"), zero).cast("decimal(22,2)").alias("return_amt"),
         F.sum("p_lines").cast("long").alias("purchase_lines"),
         F.sum("r_lines").cast("long").alias("return_lines"),
         F.count(F.when(F.col("p_lines") > 0, F.lit(1))).alias("transactions"),
@@ -63,7 +63,7 @@ def weekday_revenue_profile(spark: SparkSession, source) -> DataFrame:
     lines = tables(spark, source).txn_lines.where(F.col("amt").isNotNull())
     days = _purchase_days(lines)
     out = days.groupBy("store", (F.weekday("saledate") + 1).alias("weekday")).agg(
-        F.sum("day_revenue").alias("revenue"), F.count(F.lit(1)).alias("trading_days")
+        F.sum("day_revenue").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("trading_days")
     )
     total = F.sum("revenue").over(Window.partitionBy("store"))
     return out.withColumn("share", F.try_divide(F.col("revenue").cast("double"), total.cast("double")))
@@ -86,7 +86,7 @@ def rolling_7day_store_revenue(spark: SparkSession, source, days: int = 7) -> Da
         "store",
         "saledate",
         "day_revenue",
-        F.sum("day_revenue").over(w).alias("revenue_7d"),
+        F.sum("day_revenue").over(w).cast("decimal(22,2)").alias("revenue_7d"),
         F.count(F.lit(1)).over(w).alias("days_7d"),
     )
 
@@ -112,7 +112,7 @@ def month_to_date_store_revenue(spark: SparkSession, source) -> DataFrame:
         "store",
         "saledate",
         "day_revenue",
-        F.sum("day_revenue").over(w).alias("mtd_revenue"),
+        F.sum("day_revenue").over(w).cast("decimal(22,2)").alias("mtd_revenue"),
         F.count(F.lit(1)).over(w).alias("mtd_days"),
     )
 

@@ -19,6 +19,10 @@ from tillroll.operators.periods import exclude_months, keep_covered_months, rate
 from tillroll.operators.ranking import top_k_with_ties
 from tillroll.sources.tables import tables
 
+# Sums of line amounts keep Spark's type for one level of summing; sums of
+# partial sums are cast back to it.
+MONEY_SUM = "decimal(22,2)"
+
 
 def _store_sku_days(purchases: DataFrame) -> DataFrame:
     """Purchase lines summed to (store, sku, saledate)."""
@@ -58,8 +62,8 @@ def _rate_comparison(t, purchases: DataFrame, before: int, after: int, names: tu
     m = F.month("saledate")
     days = _department_days(t, purchases)
     out = days.groupBy("store", "department").agg(
-        F.sum(F.when(m == before, F.col("amt"))).alias(f"{b}_sales"),
-        F.sum(F.when(m == after, F.col("amt"))).alias(f"{a}_sales"),
+        F.sum(F.when(m == before, F.col("amt"))).cast(MONEY_SUM).alias(f"{b}_sales"),
+        F.sum(F.when(m == after, F.col("amt"))).cast(MONEY_SUM).alias(f"{a}_sales"),
         F.count(F.when(m == before, F.lit(1))).alias(f"{b}_days"),
         F.count(F.when(m == after, F.lit(1))).alias(f"{a}_days"),
     )
@@ -231,7 +235,7 @@ def department_month_revenue(spark: SparkSession, source) -> DataFrame:
         per_day.join(t.sku_info.select("sku", "dept"), "sku")
         .groupBy("store", "dept", F.year("saledate").alias("yr"), F.month("saledate").alias("mth"))
         .agg(
-            F.sum("amt").alias("revenue"),
+            F.sum("amt").cast(MONEY_SUM).alias("revenue"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
             F.sum("lines").cast("long").alias("lines"),
             active_days("saledate").alias("selling_days"),
@@ -256,7 +260,7 @@ def vendor_department_share(spark: SparkSession, source) -> DataFrame:
     out = (
         per_sku.join(t.sku_info.select("sku", "dept", "vendor"), "sku")
         .groupBy("dept", "vendor")
-        .agg(F.sum("amt").alias("revenue"))
+        .agg(F.sum("amt").cast(MONEY_SUM).alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     total = F.sum("revenue").over(Window.partitionBy("dept"))
@@ -325,7 +329,7 @@ def top_departments_per_state(spark: SparkSession, source, k: int = 3) -> DataFr
         .join(depts, "dept")
         .join(stores, "store")
         .groupBy("state", "department")
-        .agg(F.sum("amt").alias("revenue"))
+        .agg(F.sum("amt").cast(MONEY_SUM).alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
     return top_k_with_ties(per_group, ["state"], [F.col("revenue").desc()], k).select("state", "department", "revenue", "rank")
@@ -358,7 +362,7 @@ def department_share_shift(spark: SparkSession, source, before: int = 11, after:
     per_dept = (
         per_pair.join(t.sku_info.select("sku", "dept"), "sku")
         .groupBy("store", "dept")
-        .agg(F.sum("b").alias("nb"), F.sum("a").alias("na"))
+        .agg(F.sum("b").cast(MONEY_SUM).alias("nb"), F.sum("a").cast(MONEY_SUM).alias("na"))
         .where(F.col("nb").isNotNull() | F.col("na").isNotNull())
         .select("store", "dept", F.coalesce("nb", zero).alias("nov_revenue"), F.coalesce("na", zero).alias("dec_revenue"))
     )

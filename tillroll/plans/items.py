@@ -190,7 +190,10 @@ def brand_revenue_change(spark: SparkSession, source, before: int = 11, after: i
     return (
         per_sku.join(brands, "sku")
         .groupBy("brand")
-        .agg(F.sum("revenue_nov").alias("revenue_nov"), F.sum("revenue_dec").alias("revenue_dec"))
+        .agg(
+            F.sum("revenue_nov").cast("decimal(22,2)").alias("revenue_nov"),
+            F.sum("revenue_dec").cast("decimal(22,2)").alias("revenue_dec"),
+        )
         .withColumn("increase", F.col("revenue_dec") - F.col("revenue_nov"))
         .orderBy(F.col("increase").desc_nulls_last(), "brand")
     )

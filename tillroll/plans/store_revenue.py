@@ -209,7 +209,7 @@ def state_daily_revenue(spark: SparkSession, source, min_days: int = 20, skip=(S
         .groupBy("state")
         .agg(
             F.count_distinct("store").alias("store_count"),
-            F.sum("revenue").alias("total_revenue"),
+            F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"),
             F.sum("days").alias("total_days"),
         )
         .withColumn("daily_revenue", F.try_divide(F.col("total_revenue").cast("double"), F.col("total_days")))
