@@ -44,3 +44,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request):
+    """A clean table set and its copy with nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)

@@ -13,8 +13,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, fn, sql):
-    rows = assert_same(fn(spark, sf001), sf001, sql)
+def test_matches_sql(spark, folder, fn, sql):
+    rows = assert_same(fn(spark, folder), folder, sql)
     assert rows
 
 

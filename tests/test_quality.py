@@ -12,13 +12,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf001, fn, sql):
-    assert_same(fn(spark, sf001), sf001, sql)
-
-
-@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_on_odd_rows(spark, fn, sql):
-    import os
-
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(fn(spark, odd), odd, sql)
+def test_matches_sql(spark, folder, fn, sql):
+    assert_same(fn(spark, folder), folder, sql)

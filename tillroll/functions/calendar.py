@@ -41,11 +41,17 @@ def in_month(date: str | Column, year: int, month: int) -> Column:
 
 
 def outside_months(date: str | Column, months=(SKIPPED_MONTH,)) -> Column:
-    """Keep-predicate that drops the given year-months; rows with a NULL date stay."""
+    """Keep-predicate that drops the given year-months; rows with a NULL date stay.
+
+    Written as NULL-or-outside-the-range comparisons, which Spark pushes to
+    the Parquet scan; line files in load order are nearly sorted by sale
+    date, so the scan can skip whole row groups.
+    """
     d = _col(date)
     keep = F.lit(True)
     for year, month in months:
-        keep = keep & ~F.coalesce(in_month(d, year, month), F.lit(False))
+        start, end = _month_bounds(year, month)
+        keep = keep & (d.isNull() | (d < F.lit(start)) | (d >= F.lit(end)))
     return keep
 
 

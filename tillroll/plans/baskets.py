@@ -15,6 +15,7 @@ from tillroll.operators.baskets import (
     min_support,
     pair_support,
 )
+from tillroll.sources.storage import ensure_checkpoint_dir
 from tillroll.sources.tables import tables
 
 
@@ -95,9 +96,11 @@ FREQUENT_SKU_ITEMSETS_SQL = _itemsets_sql("0.0005")
 
 def sku_association_rules(spark: SparkSession, source, fraction: float = 0.0005, min_confidence: float = 0.1) -> DataFrame:
     """Rules 'baskets with these skus also hold that sku' from frequent itemsets of two or three skus."""
+    ensure_checkpoint_dir(spark)
     items = basket_items(tables(spark, source).txn_lines)
     n = basket_count(items)
-    sets = frequent_itemsets(items, min_support(n, fraction))
+    # The itemsets feed three joins below; checkpointed so they are mined once.
+    sets = frequent_itemsets(items, min_support(n, fraction)).checkpoint()
     rules = (
         sets.where(F.col("size") >= 2)
         .select("items", "support", F.explode("items").alias("consequent"))

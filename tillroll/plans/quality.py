@@ -138,6 +138,10 @@ def duplicate_line_report(spark: SparkSession, source) -> DataFrame:
     """
     lines = tables(spark, source).txn_lines.where(F.col("saledate").isNotNull())
     others = [c for c in TXN_COLUMNS if c not in LINE_KEY and c != "loaded_at"]
+    # Most keys are delivered once: find the repeated keys on the key columns
+    # alone, then look at the full rows of those keys only.
+    repeated = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*LINE_KEY)
+    lines = lines.join(repeated, LINE_KEY, "left_semi")
     per_load = lines.groupBy(*LINE_KEY, "loaded_at").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.min(c).alias(f"_min_{c}") for c in others],

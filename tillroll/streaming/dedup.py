@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.sources.schemas import TXN_LINES
 from tillroll.streaming.lines import job_dir, read_batches, read_line_stream, run_to_completion, write_batch
 
 LINE_KEY = ["store", "register", "trannum", "seq", "saledate"]
 COLUMNS = TXN_LINES.fieldNames()
+STORED = T.StructType([*TXN_LINES.fields, T.StructField("sale_month", T.StringType())])
 
 
 def first_delivery(lines: DataFrame) -> DataFrame:
@@ -42,23 +44,21 @@ def first_delivery(lines: DataFrame) -> DataFrame:
 def streaming_line_dedup(spark: SparkSession, source, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Write each line key's first delivery once; returns the first deliveries written so far.
 
-    Output is partitioned by sale date inside each batch, so checking a batch
-    against earlier deliveries reads only the sale dates the batch touches.
+    Output is partitioned by sale month inside each batch, so checking a
+    batch against earlier deliveries reads only the months the batch touches.
     """
     root = job_dir(spark, "line_dedup_stream", source, target)
     out = os.path.join(root, "first")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        best = first_delivery(batch)
-        dates = [r[0] for r in best.select("saledate").distinct().collect()]
-        earlier = read_batches(spark, out, TXN_LINES, before=batch_id)
-        if dates:
-            earlier = earlier.where(F.col("saledate").isin(dates))
+        best = first_delivery(batch).withColumn("sale_month", F.date_format("saledate", "yyyy-MM"))
+        months = [r[0] for r in best.select("sale_month").distinct().collect()]
+        earlier = read_batches(spark, out, STORED, before=batch_id).where(F.col("sale_month").isin(months))
         fresh = best.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
-        write_batch(fresh, out, batch_id, partition_by=["saledate"])
+        write_batch(fresh, out, batch_id, partition_by=["sale_month"])
 
     run_to_completion(read_line_stream(spark, source, max_files_per_trigger), process, os.path.join(root, "_checkpoint"))
-    return read_batches(spark, out, TXN_LINES).select(*COLUMNS)
+    return read_batches(spark, out, STORED).select(*COLUMNS)
 
 
 STREAMING_LINE_DEDUP_SQL = """
