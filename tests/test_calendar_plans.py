@@ -15,6 +15,7 @@ CASES = [
     (daily.weekday_revenue_profile, daily.WEEKDAY_REVENUE_PROFILE_SQL),
     (daily.rolling_7day_store_revenue, daily.ROLLING_7DAY_STORE_REVENUE_SQL),
     (daily.month_to_date_store_revenue, daily.MONTH_TO_DATE_STORE_REVENUE_SQL),
+    (daily.register_activity, daily.REGISTER_ACTIVITY_SQL),
 ]
 
 

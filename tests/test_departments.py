@@ -14,6 +14,7 @@ CASES = [
     (dp.markdown_depth_by_department, dp.MARKDOWN_DEPTH_BY_DEPARTMENT_SQL),
     (dp.top_departments_per_state, dp.TOP_DEPARTMENTS_PER_STATE_SQL),
     (dp.department_share_shift, dp.DEPARTMENT_SHARE_SHIFT_SQL),
+    (dp.department_return_rate, dp.DEPARTMENT_RETURN_RATE_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (it.markdown_events, it.MARKDOWN_EVENTS_SQL),
     (it.sku_sales_lifecycle, it.SKU_SALES_LIFECYCLE_SQL),
     (it.top_skus_per_store, it.TOP_SKUS_PER_STORE_SQL),
+    (it.vendor_revenue_change, it.VENDOR_REVENUE_CHANGE_SQL),
 ]
 
 

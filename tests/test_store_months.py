@@ -14,6 +14,7 @@ CASES = [
     (sm.store_month_anomalies, sm.STORE_MONTH_ANOMALIES_SQL),
     (sm.new_store_ramp, sm.NEW_STORE_RAMP_SQL),
     (sm.holiday_peak_index, sm.HOLIDAY_PEAK_INDEX_SQL),
+    (sm.clean_month_coverage, sm.CLEAN_MONTH_COVERAGE_SQL),
 ]
 
 

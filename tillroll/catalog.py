@@ -52,6 +52,7 @@ _NAMES = {
         "store_month_anomalies",
         "new_store_ramp",
         "holiday_peak_index",
+        "clean_month_coverage",
     ],
     store_revenue: [
         "store_daily_revenue",
@@ -79,6 +80,7 @@ _NAMES = {
         "markdown_events",
         "sku_sales_lifecycle",
         "top_skus_per_store",
+        "vendor_revenue_change",
     ],
     departments: [
         "department_growth",
@@ -91,10 +93,17 @@ _NAMES = {
         "markdown_depth_by_department",
         "top_departments_per_state",
         "department_share_shift",
+        "department_return_rate",
     ],
     seasonality: ["weakest_month_counts", "common_weakest_months", "peak_return_month_counts", "peak_return_unit_counts"],
     stock: ["stock_coverage_by_store", "dead_stock", "inventory_value_by_department"],
-    daily: ["daily_store_revenue", "weekday_revenue_profile", "rolling_7day_store_revenue", "month_to_date_store_revenue"],
+    daily: [
+        "daily_store_revenue",
+        "weekday_revenue_profile",
+        "rolling_7day_store_revenue",
+        "month_to_date_store_revenue",
+        "register_activity",
+    ],
     baskets: ["department_affinity_pairs", "frequent_sku_itemsets", "sku_association_rules", "sku_co_purchase_components"],
     approximate: ["approx_distinct_skus_by_store_month", "approx_basket_value_quantiles", "approx_heavy_hitter_skus"],
     models: ["store_similarity", "store_clustering", "store_revenue_forecast", "return_propensity_model", "sku_demand_segments"],

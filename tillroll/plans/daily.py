@@ -124,3 +124,23 @@ SELECT a.store, a.saledate, a.day_revenue, sum(b.day_revenue) AS mtd_revenue, co
 FROM d a JOIN d b ON a.store = b.store AND b.saledate BETWEEN date_trunc('month', a.saledate) AND a.saledate
 GROUP BY a.store, a.saledate, a.day_revenue
 """
+
+
+def register_activity(spark: SparkSession, source) -> DataFrame:
+    """Per store, register and trading day: purchase lines, transactions and revenue."""
+    lines = tables(spark, source).txn_lines.where(is_purchase() & F.col("saledate").isNotNull())
+    per_txn = lines.groupBy("store", "register", "saledate", "trannum").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt")
+    )
+    return per_txn.groupBy("store", "register", "saledate").agg(
+        F.sum("n").cast("long").alias("lines"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amt").cast("decimal(22,2)").alias("revenue"),
+    )
+
+
+REGISTER_ACTIVITY_SQL = """
+SELECT store, register, saledate, count(*) AS lines, count(DISTINCT trannum) AS transactions, sum(amt) AS revenue
+FROM txn_lines WHERE upper(trim(stype)) = 'P' AND saledate IS NOT NULL
+GROUP BY store, register, saledate
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SKIPPED_MONTH, active_days
-from tillroll.functions.codes import is_purchase, norm_text
+from tillroll.functions.codes import is_purchase, is_return, norm_text
 from tillroll.operators.periods import exclude_months, keep_covered_months, rate
 from tillroll.operators.ranking import top_k_with_ties
 from tillroll.sources.tables import tables
@@ -389,3 +389,36 @@ SELECT store, dept, nov_revenue, dec_revenue,
    - CAST(nov_revenue AS DOUBLE) / NULLIF(CAST(sum(nov_revenue) OVER (PARTITION BY store) AS DOUBLE), 0) AS shift
 FROM q
 """
+
+
+def department_return_rate(spark: SparkSession, source) -> DataFrame:
+    """Returned units over purchased units per catalogue department and month."""
+    t = tables(spark, source)
+    p, r = is_purchase(), is_return()
+    per_sku = (
+        t.txn_lines.where((p | r) & F.col("saledate").isNotNull())
+        .groupBy("sku", F.year("saledate").alias("yr"), F.month("saledate").alias("mth"))
+        .agg(F.sum(F.when(p, F.col("quantity"))).alias("pu"), F.sum(F.when(r, F.col("quantity"))).alias("ru"))
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        per_sku.join(t.sku_info.select("sku", "dept"), "sku")
+        .groupBy("dept", "yr", "mth")
+        .agg(
+            F.coalesce(F.sum("pu"), zero).cast("long").alias("purchased_units"),
+            F.coalesce(F.sum("ru"), zero).cast("long").alias("returned_units"),
+        )
+        .withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"), F.col("purchased_units").cast("double")))
+    )
+
+
+DEPARTMENT_RETURN_RATE_SQL = """
+SELECT k.dept, year(t.saledate) AS yr, month(t.saledate) AS mth,
+  coalesce(sum(CASE WHEN upper(trim(t.stype)) = 'P' THEN t.quantity END), 0) AS purchased_units,
+  coalesce(sum(CASE WHEN upper(trim(t.stype)) = 'R' THEN t.quantity END), 0) AS returned_units,
+  CAST(coalesce(sum(CASE WHEN upper(trim(t.stype)) = 'R' THEN t.quantity END), 0) AS DOUBLE)
+    / NULLIF(coalesce(sum(CASE WHEN upper(trim(t.stype)) = 'P' THEN t.quantity END), 0), 0) AS return_rate
+FROM txn_lines t JOIN sku_info k ON t.sku = k.sku
+WHERE upper(trim(t.stype)) IN ('P', 'R') AND t.saledate IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -290,3 +290,29 @@ SELECT store, sku, revenue, units, rank FROM (
     WHERE upper(trim(stype)) = 'P' GROUP BY store, sku) WHERE revenue IS NOT NULL)
 WHERE rank <= 10
 """
+
+
+def vendor_revenue_change(spark: SparkSession, source, before: int = 11, after: int = 12) -> DataFrame:
+    """Vendors ranked by the change in purchase revenue between two month numbers; NULL vendor is its own group."""
+    t = tables(spark, source)
+    per_sku = _month_sums(t.txn_lines.where(is_purchase()), ["sku"], before, after)
+    return (
+        per_sku.join(t.sku_info.select("sku", "vendor"), "sku")
+        .groupBy("vendor")
+        .agg(
+            F.sum("revenue_nov").cast("decimal(22,2)").alias("revenue_nov"),
+            F.sum("revenue_dec").cast("decimal(22,2)").alias("revenue_dec"),
+        )
+        .withColumn("increase", F.col("revenue_dec") - F.col("revenue_nov"))
+        .orderBy(F.col("increase").desc_nulls_last(), "vendor")
+    )
+
+
+VENDOR_REVENUE_CHANGE_SQL = """
+SELECT s.vendor,
+  sum(CASE WHEN month(t.saledate) = 11 THEN t.amt END) AS revenue_nov,
+  sum(CASE WHEN month(t.saledate) = 12 THEN t.amt END) AS revenue_dec,
+  sum(CASE WHEN month(t.saledate) = 12 THEN t.amt END) - sum(CASE WHEN month(t.saledate) = 11 THEN t.amt END) AS increase
+FROM txn_lines t JOIN sku_info s ON t.sku = s.sku
+WHERE upper(trim(t.stype)) = 'P' GROUP BY s.vendor
+"""

@@ -292,3 +292,28 @@ __all__ = [
     "store_month_revenue_series",
     "store_return_rate",
 ]
+
+
+def clean_month_coverage(spark: SparkSession, source, min_days: int = 20, skip=(SKIPPED_MONTH,)) -> DataFrame:
+    """Per store: months with purchases, how many are clean, and why the others are not."""
+    months = purchase_months(tables(spark, source).txn_lines, skip=())
+    skipped = F.lit(False)
+    for yr, mth in skip:
+        skipped = skipped | ((F.col("yr") == yr) & (F.col("mth") == mth))
+    return months.groupBy("store").agg(
+        F.count(F.lit(1)).alias("purchase_months"),
+        F.count(F.when(~skipped & (F.col("purchase_days") >= min_days), 1)).alias("clean_months"),
+        F.count(F.when(~skipped & (F.col("purchase_days") < min_days), 1)).alias("thin_months"),
+        F.count(F.when(skipped, 1)).alias("skipped_months"),
+    )
+
+
+CLEAN_MONTH_COVERAGE_SQL = """
+SELECT store, count(*) AS purchase_months,
+  count(*) FILTER (WHERE NOT (yr = 2005 AND mth = 8) AND d >= 20) AS clean_months,
+  count(*) FILTER (WHERE NOT (yr = 2005 AND mth = 8) AND d < 20) AS thin_months,
+  count(*) FILTER (WHERE yr = 2005 AND mth = 8) AS skipped_months
+FROM (SELECT store, year(saledate) AS yr, month(saledate) AS mth, count(DISTINCT saledate) AS d
+      FROM txn_lines WHERE upper(trim(stype)) = 'P' AND saledate IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY store
+"""
