@@ -24,14 +24,19 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Bumped whenever the layout of written tables or stream state changes, so
+# that a new layout never reads state written by an older one.
+LAYOUT_VERSION = 2
+
+
 def default_target(spark: SparkSession, table: str, source) -> str:
     """A per-source folder for ``table`` under the shared folder.
 
-    The source path is part of the name so that outputs derived from
-    different inputs never mix.
+    The source path and the layout version are part of the name, so outputs
+    derived from different inputs or written in another layout never mix.
     """
     tag = hashlib.sha1(str(getattr(source, "root", None) or source).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "tillroll", table, tag)
+    return os.path.join(shared_dir(spark), "tillroll", f"layout{LAYOUT_VERSION}", table, tag)
 
 
 def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
