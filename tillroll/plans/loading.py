@@ -129,11 +129,15 @@ def merge_lines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_key(merged)
 
 
-def _committed_versions(spark: SparkSession, target: str) -> list[int]:
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(conf)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed_versions(spark: SparkSession, target: str) -> list[int]:
+    """Version numbers under ``target`` whose write committed (``_SUCCESS`` present)."""
+    jvm, fs, path = _hadoop(spark, target)
     if not fs.exists(path):
         return []
     versions = []
@@ -144,28 +148,50 @@ def _committed_versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(versions)
 
 
-def read_current_lines(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest committed version of a merged line table, or None if there is none."""
-    versions = _committed_versions(spark, target)
-    if not versions:
+def current_month_paths(spark: SparkSession, target: str) -> dict[str, str]:
+    """For each sale month, the folder of its newest committed version."""
+    jvm, fs, _ = _hadoop(spark, target)
+    paths: dict[str, str] = {}
+    for version in reversed(_committed_versions(spark, target)):
+        folder = jvm.org.apache.hadoop.fs.Path(os.path.join(target, f"v={version}"))
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("sale_month=") and name not in paths:
+                paths[name] = status.getPath().toString()
+    return paths
+
+
+def _read_months(spark: SparkSession, paths) -> DataFrame | None:
+    paths = list(paths)
+    if not paths:
         return None
-    return spark.read.schema(TXN_LINES).parquet(os.path.join(target, f"v={versions[-1]}")).select(*TXN_COLUMNS)
+    return spark.read.schema(TXN_LINES).parquet(*paths).select(*TXN_COLUMNS)
 
 
-def upsert_lines(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    """Merge ``batch`` into the line table at ``target`` and commit a new version.
+def read_current_lines(spark: SparkSession, target: str) -> DataFrame | None:
+    """The merged line table as of its last committed merge, or None if there is none."""
+    return _read_months(spark, current_month_paths(spark, target).values())
+
 
-    Each merge writes the next version folder; a version counts only once its
-    write has committed (``_SUCCESS``), so a stopped merge leaves the previous
-    version current and a rerun neither loses nor doubles lines.
+def upsert_lines(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
+    """Merge ``batch`` into the line table at ``target``, rewriting only the sale months it touches.
+
+    The line key contains the sale date, so a line never moves between
+    months and each month merges on its own.  The touched months are written
+    together as the next version folder; a month's newest committed version
+    is current, and untouched months stay where they are.  A stopped merge
+    leaves the previous versions current, and rerunning a batch changes
+    nothing, so a restart neither loses nor doubles lines.
     """
+    incoming = _sale_month(valid_lines(batch))
+    months = [f"sale_month={r[0]}" for r in incoming.select("sale_month").distinct().collect()]
+    current = current_month_paths(spark, target)
+    touched = _read_months(spark, [current[m] for m in months if m in current])
+    merged = merge_lines(touched, incoming.drop("sale_month"))
     versions = _committed_versions(spark, target)
-    current = read_current_lines(spark, target)
-    merged = merge_lines(current, batch)
     version = (versions[-1] + 1) if versions else 1
-    path = os.path.join(target, f"v={version}")
-    write_table(_sale_month(merged), path, partition_by=["sale_month"])
-    return spark.read.schema(TXN_LINES).parquet(path).select(*TXN_COLUMNS)
+    write_table(_sale_month(merged), os.path.join(target, f"v={version}"), partition_by=["sale_month"])
+    return read_current_lines(spark, target)
 
 
 def upsert_txn_lines(spark: SparkSession, source, target: str | None = None) -> DataFrame:
