@@ -77,3 +77,41 @@ def test_co_purchase_links_match_brute_force(spark, sf001):
     assert links == {p for p, n in baskets_of.items() if n >= 3}
     got = {r.sku: r.component for r in baskets.sku_co_purchase_components(spark, sf001).collect()}
     assert got == _brute_components(sorted(links))
+
+
+def _brute_sets(baskets_rows):
+    counts = {}
+    for items in baskets_rows.values():
+        s = sorted(set(items))
+        for i in range(len(s)):
+            counts[(s[i],)] = counts.get((s[i],), 0) + 1
+            for j in range(i + 1, len(s)):
+                counts[(s[i], s[j])] = counts.get((s[i], s[j]), 0) + 1
+                for k in range(j + 1, len(s)):
+                    key = (s[i], s[j], s[k])
+                    counts[key] = counts.get(key, 0) + 1
+    return counts
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 32])
+def test_blocked_itemsets_match_brute_force(spark, block):
+    from tillroll.operators.baskets import frequent_itemsets, pair_support
+
+    # Made-up baskets: one very large basket (cut into many blocks for small
+    # ``block``), a few ordinary ones, a single-item basket and repeated skus.
+    baskets_rows = {
+        (1, 1, 1): list(range(1, 41)),
+        (1, 1, 2): [1, 2, 3, 4],
+        (1, 2, 1): [2, 3, 5, 40, 40],
+        (2, 1, 1): [1, 3, 5, 7, 9, 11],
+        (2, 1, 2): [9],
+        (3, 5, 8): [1, 2, 3, 5, 7, 11, 13],
+    }
+    rows = [(s, r, t, 20050101, sku) for (s, r, t), skus in baskets_rows.items() for sku in skus]
+    items = spark.createDataFrame(rows, "store int, register int, trannum int, saledate int, sku int").distinct()
+    expected = _brute_sets(baskets_rows)
+    for min_count in (1, 2, 3):
+        got = {tuple(r.items): r.support for r in frequent_itemsets(items, min_count, block=block).collect()}
+        assert got == {k: v for k, v in expected.items() if v >= min_count}
+        links = {(r.a, r.b): r.support for r in pair_support(items, min_count, block=block).collect()}
+        assert links == {k: v for k, v in expected.items() if len(k) == 2 and v >= min_count}
