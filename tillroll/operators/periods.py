@@ -160,3 +160,27 @@ def keep_covered_months(
     covered = monthly_activity(coverage, keys, date=date, min_days=min_days).select(*keys, "yr", "mth")
     tagged = df.withColumn("yr", F.year(date)).withColumn("mth", F.month(date))
     return tagged.join(covered, [*keys, "yr", "mth"], "left_semi").drop("yr", "mth")
+
+
+def compare_periods(
+    df: DataFrame,
+    keys: Sequence[str],
+    period: str | Column,
+    before: int,
+    after: int,
+    value: str | Column,
+    names: tuple[str, str],
+    change: str | None = None,
+) -> DataFrame:
+    """Per key, the sums of ``value`` in two periods side by side, with ``after - before`` as ``change``.
+
+    One aggregate covers both periods; a period without a non-NULL value is
+    NULL, and so is the change.
+    """
+    out = df.groupBy(*keys).agg(
+        period_sum(value, period, before).alias(names[0]),
+        period_sum(value, period, after).alias(names[1]),
+    )
+    if change:
+        out = out.withColumn(change, F.col(names[1]) - F.col(names[0]))
+    return out

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.codes import is_purchase, is_return, norm_text
+from tillroll.operators.matching import count_unmatched, most_dispersed
+from tillroll.operators.periods import compare_periods
 from tillroll.operators.ranking import top_k_with_ties
 from tillroll.sources.tables import tables
 
@@ -30,12 +32,8 @@ WHERE upper(trim(brand)) = 'HARBORLINE' AND (upper(trim(size)) = 'XXL' OR upper(
 """
 
 
-def _month_sums(lines: DataFrame, keys, before: int, after: int, names=("revenue_nov", "revenue_dec")) -> DataFrame:
-    m = F.month("saledate")
-    return lines.groupBy(*keys).agg(
-        F.sum(F.when(m == before, F.col("amt"))).alias(names[0]),
-        F.sum(F.when(m == after, F.col("amt"))).alias(names[1]),
-    )
+def _month_sums(lines: DataFrame, keys, before: int, after: int, change: str | None = None) -> DataFrame:
+    return compare_periods(lines, keys, F.month("saledate"), before, after, "amt", ("revenue_nov", "revenue_dec"), change)
 
 
 def item_revenue_change(spark: SparkSession, source, before: int = 11, after: int = 12) -> DataFrame:
@@ -46,8 +44,7 @@ def item_revenue_change(spark: SparkSession, source, before: int = 11, after: in
     """
     lines = tables(spark, source).txn_lines.where(is_purchase())
     return (
-        _month_sums(lines, ["sku"], before, after)
-        .withColumn("increase", F.col("revenue_dec") - F.col("revenue_nov"))
+        _month_sums(lines, ["sku"], before, after, change="increase")
         .orderBy(F.col("increase").desc_nulls_last(), "sku")
     )
 
@@ -68,8 +65,8 @@ def _transacted_skus(lines: DataFrame) -> DataFrame:
 def unsold_items_by_vendor(spark: SparkSession, source) -> DataFrame:
     """Vendors ranked by catalogue skus that never appear in any transaction line."""
     t = tables(spark, source)
-    unsold = t.sku_info.join(_transacted_skus(t.txn_lines), "sku", "left_anti")
-    return unsold.groupBy("vendor").agg(F.count_distinct("sku").alias("item_count")).orderBy(F.col("item_count").desc(), "vendor")
+    unsold = count_unmatched(t.sku_info, t.txn_lines, "sku", ["vendor"])
+    return unsold.orderBy(F.col("item_count").desc(), "vendor")
 
 
 UNSOLD_ITEMS_BY_VENDOR_SQL = """
@@ -82,9 +79,9 @@ GROUP BY vendor
 def unstocked_items_by_vendor(spark: SparkSession, source) -> DataFrame:
     """Vendors ranked by transacted catalogue skus that no store stocks."""
     t = tables(spark, source)
-    stocked = t.sku_stock.select("sku").distinct()
-    skus = t.sku_info.join(_transacted_skus(t.txn_lines), "sku", "left_semi").join(stocked, "sku", "left_anti")
-    return skus.groupBy("vendor").agg(F.count_distinct("sku").alias("item_count")).orderBy(F.col("item_count").desc(), "vendor")
+    transacted = t.sku_info.join(_transacted_skus(t.txn_lines), "sku", "left_semi")
+    unstocked = count_unmatched(transacted, t.sku_stock, "sku", ["vendor"])
+    return unstocked.orderBy(F.col("item_count").desc(), "vendor")
 
 
 UNSTOCKED_ITEMS_BY_VENDOR_SQL = """
@@ -101,13 +98,7 @@ def _most_dispersed(lines: DataFrame, more_than: int) -> DataFrame:
     Frequency is distinct transaction numbers over purchase lines, strictly
     above ``more_than``.  A NULL deviation never wins; the smaller sku wins a tie.
     """
-    stats = (
-        lines.where(is_purchase())
-        .groupBy("sku")
-        .agg(F.count_distinct("trannum").alias("_txns"), F.stddev_samp("sprice").alias("price_stddev"))
-        .where((F.col("_txns") > more_than) & F.col("price_stddev").isNotNull())
-    )
-    return stats.orderBy(F.col("price_stddev").desc(), "sku").limit(1).select("sku", "price_stddev")
+    return most_dispersed(lines.where(is_purchase()), "sku", "sprice", "trannum", more_than, name="price_stddev")
 
 
 def volatile_item_lines(spark: SparkSession, source, more_than: int = 100) -> DataFrame:
