@@ -157,13 +157,17 @@ def pair_support(items: DataFrame, min_count: int, item: str = "sku", block: int
 
 def frequent_itemsets(items: DataFrame, min_count: int, item: str = "sku", block: int = 32) -> DataFrame:
     """Itemsets of one to three items in at least ``min_count`` baskets: items (ascending), size, support."""
+    ensure_checkpoint_dir(items.sparkSession)
     singles = item_support(items, item).where(F.col("support") >= min_count)
-    kept = _cut(items.join(singles.select(item), item, "left_semi"), item, block)
+    # The cut items feed five joins and the frequent pairs four; each is
+    # checkpointed so the line table is not read again for every join.
+    kept = _cut(items.join(singles.select(item), item, "left_semi"), item, block).checkpoint()
     pairs = (
         _pairs_of(kept, item)
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") >= min_count)
+        .checkpoint()
     )
     frequent_pairs = pairs.select("a", "b")
     grown = (

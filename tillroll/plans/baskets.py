@@ -28,7 +28,9 @@ def department_affinity_pairs(spark: SparkSession, source, min_together: int = 2
     """
     t = tables(spark, source)
     skus = basket_items(t.txn_lines, "sku")
-    depts = skus.join(t.sku_info.select("sku", "dept"), "sku").select(*BASKET, "dept").distinct()
+    ensure_checkpoint_dir(spark)
+    # Counted, supported and paired from one written copy.
+    depts = skus.join(t.sku_info.select("sku", "dept"), "sku").select(*BASKET, "dept").distinct().checkpoint()
     n = basket_count(depts)
     single = item_support(depts, "dept")
     pairs = pair_support(depts, min_together, "dept")
@@ -65,9 +67,19 @@ FROM p JOIN tx ta ON p.dept_a = ta.dept JOIN tx tb ON p.dept_b = tb.dept, n
 """
 
 
+def _checkpointed_items(spark: SparkSession, source) -> DataFrame:
+    """Distinct (basket, sku) of purchase lines, written once to the shared folder.
+
+    The basket count and every level of the mining read them, so the line
+    table is scanned once.
+    """
+    ensure_checkpoint_dir(spark)
+    return basket_items(tables(spark, source).txn_lines).checkpoint()
+
+
 def frequent_sku_itemsets(spark: SparkSession, source, fraction: float = 0.0005) -> DataFrame:
     """Every set of one to three skus bought together in enough baskets."""
-    items = basket_items(tables(spark, source).txn_lines)
+    items = _checkpointed_items(spark, source)
     return frequent_itemsets(items, min_support(basket_count(items), fraction))
 
 
@@ -96,8 +108,7 @@ FREQUENT_SKU_ITEMSETS_SQL = _itemsets_sql("0.0005")
 
 def sku_association_rules(spark: SparkSession, source, fraction: float = 0.0005, min_confidence: float = 0.1) -> DataFrame:
     """Rules 'baskets with these skus also hold that sku' from frequent itemsets of two or three skus."""
-    ensure_checkpoint_dir(spark)
-    items = basket_items(tables(spark, source).txn_lines)
+    items = _checkpointed_items(spark, source)
     n = basket_count(items)
     # The itemsets feed three joins below; checkpointed so they are mined once.
     sets = frequent_itemsets(items, min_support(n, fraction)).checkpoint()
