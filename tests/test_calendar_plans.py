@@ -16,6 +16,7 @@ CASES = [
     (daily.rolling_7day_store_revenue, daily.ROLLING_7DAY_STORE_REVENUE_SQL),
     (daily.month_to_date_store_revenue, daily.MONTH_TO_DATE_STORE_REVENUE_SQL),
     (daily.register_activity, daily.REGISTER_ACTIVITY_SQL),
+    (daily.store_week_revenue, daily.STORE_WEEK_REVENUE_SQL),
 ]
 
 

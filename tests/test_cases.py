@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators.periods import exclude_months, pooled_daily_rate
-from tillroll.plans import departments, items, seasonality, store_months, store_revenue
+from tillroll.plans import daily, departments, items, seasonality, store_months, store_revenue
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import Tables
 
@@ -229,3 +229,26 @@ def test_repartitioning_changes_nothing(spark, sf001, parts):
     a = {tuple(r) for r in store_revenue.store_daily_revenue(spark, base).collect()}
     b = {tuple(r) for r in store_revenue.store_daily_revenue(spark, shuffled).collect()}
     assert a == b
+
+
+def test_store_week_spans_the_year_end(spark):
+    # Friday 31 December 2004 to Monday 3 January 2005: the first three dates
+    # are ISO week 53 of 2004; the Monday starts week 1 of 2005.  A return, a
+    # line without a date and a lower-case purchase code are mixed in.
+    rows = [
+        dict(saledate=D(2004, 12, 31), amt=Decimal("5.00")),
+        dict(saledate=D(2004, 12, 31), amt=Decimal("1.00"), stype="p"),
+        dict(saledate=D(2005, 1, 2), amt=None),
+        dict(saledate=D(2005, 1, 2), amt=Decimal("7.00"), stype="R"),
+        dict(saledate=None, amt=Decimal("9.00")),
+        dict(saledate=D(2005, 1, 3), amt=Decimal("2.50")),
+    ]
+    t = Tables(spark, txn_lines=lines(spark, rows))
+    got = sorted(
+        (r.week_start, r.iso_year, r.iso_week, r.revenue, r.trading_days, r.purchase_lines)
+        for r in daily.store_week_revenue(spark, t).collect()
+    )
+    assert got == [
+        (D(2004, 12, 27), 2004, 53, Decimal("6.00"), 2, 3),
+        (D(2005, 1, 3), 2005, 1, Decimal("2.50"), 1, 1),
+    ]

@@ -103,6 +103,7 @@ _NAMES = {
         "rolling_7day_store_revenue",
         "month_to_date_store_revenue",
         "register_activity",
+        "store_week_revenue",
     ],
     baskets: ["department_affinity_pairs", "frequent_sku_itemsets", "sku_association_rules", "sku_co_purchase_components"],
     approximate: ["approx_distinct_skus_by_store_month", "approx_basket_value_quantiles", "approx_heavy_hitter_skus"],

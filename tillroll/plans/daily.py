@@ -144,3 +144,39 @@ SELECT store, register, saledate, count(*) AS lines, count(DISTINCT trannum) AS
 FROM txn_lines WHERE upper(trim(stype)) = 'P' AND saledate IS NOT NULL
 GROUP BY store, register, saledate
 """
+
+
+def store_week_revenue(spark: SparkSession, source) -> DataFrame:
+    """Each store's purchase revenue, lines and trading days per ISO week (Monday to Sunday).
+
+    The week is keyed by its Monday, and named by ISO year and week number
+    (the ISO year is the year of the week's Thursday).  Trading days are the
+    distinct purchase dates of the week, counted as a 7-bit weekday mask in
+    the same hash aggregate, so one shuffle serves every measure.
+    """
+    lines = tables(spark, source).txn_lines.where(is_purchase() & F.col("saledate").isNotNull())
+    week_start = F.date_trunc("week", "saledate").cast("date")
+    weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday("saledate"))
+    per_week = lines.groupBy("store", week_start.alias("week_start")).agg(
+        F.sum("amt").alias("revenue"),
+        F.bit_count(F.bit_or(weekday_bit)).cast("long").alias("trading_days"),
+        F.count(F.lit(1)).alias("purchase_lines"),
+    )
+    return per_week.select(
+        "store",
+        "week_start",
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        "revenue",
+        "trading_days",
+        "purchase_lines",
+    )
+
+
+STORE_WEEK_REVENUE_SQL = """
+SELECT store, CAST(date_trunc('week', saledate) AS DATE) AS week_start,
+  CAST(isoyear(saledate) AS INTEGER) AS iso_year, CAST(week(saledate) AS INTEGER) AS iso_week,
+  sum(amt) AS revenue, count(DISTINCT saledate) AS trading_days, count(*) AS purchase_lines
+FROM txn_lines WHERE upper(trim(stype)) = 'P' AND saledate IS NOT NULL
+GROUP BY ALL
+"""
