@@ -252,3 +252,24 @@ def test_store_week_spans_the_year_end(spark):
         (D(2004, 12, 27), 2004, 53, Decimal("6.00"), 2, 3),
         (D(2005, 1, 3), 2005, 1, Decimal("2.50"), 1, 1),
     ]
+
+
+def test_markdown_sell_through_splits_at_first_markdown(spark):
+    # Sku 100: full price on the 1st, first markdown on the 2nd, full price
+    # again on the 3rd (still counted after the markdown).  Sku 200: never
+    # below ticket.  A return and a NULL quantity are mixed in; sku 300 has
+    # no catalogue row.
+    full, cut = Decimal("10.00"), Decimal("6.00")
+    rows = [
+        dict(sku=100, saledate=D(2005, 3, 1), orgprice=full, sprice=full, quantity=2),
+        dict(sku=100, saledate=D(2005, 3, 2), orgprice=full, sprice=cut, quantity=1),
+        dict(sku=100, saledate=D(2005, 3, 3), orgprice=full, sprice=full, quantity=4),
+        dict(sku=100, saledate=D(2005, 3, 3), orgprice=full, sprice=cut, quantity=5, stype="R"),
+        dict(sku=200, saledate=D(2005, 3, 1), orgprice=full, sprice=full, quantity=3),
+        dict(sku=200, saledate=D(2005, 3, 4), orgprice=full, sprice=full, quantity=None),
+        dict(sku=300, saledate=D(2005, 3, 5), orgprice=full, sprice=cut, quantity=1),
+    ]
+    catalogue = table(spark, "sku_info", [(100, 7, "S", "C", "Z", 1, "B", 1), (200, 8, "S", "C", "Z", 1, "B", 1)])
+    t = Tables(spark, txn_lines=lines(spark, rows), sku_info=catalogue)
+    got = {r.sku: (r.dept, r.first_markdown, r.full_price_units, r.markdown_units) for r in items.markdown_sell_through(spark, t).collect()}
+    assert got == {100: (7, D(2005, 3, 2), 2, 5), 200: (8, None, 3, 0), 300: (None, D(2005, 3, 5), 0, 1)}

@@ -16,6 +16,7 @@ CASES = [
     (it.sku_sales_lifecycle, it.SKU_SALES_LIFECYCLE_SQL),
     (it.top_skus_per_store, it.TOP_SKUS_PER_STORE_SQL),
     (it.vendor_revenue_change, it.VENDOR_REVENUE_CHANGE_SQL),
+    (it.markdown_sell_through, it.MARKDOWN_SELL_THROUGH_SQL),
 ]
 
 

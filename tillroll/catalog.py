@@ -81,6 +81,7 @@ _NAMES = {
         "sku_sales_lifecycle",
         "top_skus_per_store",
         "vendor_revenue_change",
+        "markdown_sell_through",
     ],
     departments: [
         "department_growth",

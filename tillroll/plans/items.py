@@ -237,6 +237,57 @@ FROM l WHERE prev_price IS NOT NULL AND price <> prev_price
 """
 
 
+def markdown_sell_through(spark: SparkSession, source) -> DataFrame:
+    """Per sku and its department: units sold at full price against units sold from its first markdown on.
+
+    A sku's first markdown is the earliest date of a purchase line selling
+    below its ticket price (``sprice < orgprice``).  Units before that date,
+    or all units of a sku never marked down, count as full price; units on or
+    after it count as markdown units.  Lines are summed to (sku, day) first,
+    so the join with each sku's first markdown sees one row per selling day.
+    """
+    t = tables(spark, source)
+    lines = t.txn_lines.where(is_purchase() & F.col("saledate").isNotNull())
+    per_day = lines.groupBy("sku", "saledate").agg(
+        F.sum("quantity").alias("units"),
+        F.max(F.col("sprice") < F.col("orgprice")).alias("_marked"),
+    )
+    firsts = per_day.groupBy("sku").agg(F.min(F.when(F.col("_marked"), F.col("saledate"))).alias("first_markdown"))
+    before = F.col("first_markdown").isNull() | (F.col("saledate") < F.col("first_markdown"))
+    per_sku = (
+        per_day.join(firsts, "sku")
+        .groupBy("sku", "first_markdown")
+        .agg(
+            F.coalesce(F.sum(F.when(before, F.col("units"))), F.lit(0)).cast("long").alias("full_price_units"),
+            F.coalesce(F.sum(F.when(~before, F.col("units"))), F.lit(0)).cast("long").alias("markdown_units"),
+        )
+    )
+    return per_sku.join(t.sku_info.select("sku", "dept"), "sku", "left").select(
+        "sku",
+        "dept",
+        "first_markdown",
+        "full_price_units",
+        "markdown_units",
+        F.try_divide(
+            F.col("markdown_units").cast("double"), (F.col("full_price_units") + F.col("markdown_units")).cast("double")
+        ).alias("markdown_unit_share"),
+    )
+
+
+MARKDOWN_SELL_THROUGH_SQL = """
+WITH p AS (SELECT sku, saledate, quantity, sprice, orgprice FROM txn_lines
+           WHERE upper(trim(stype)) = 'P' AND saledate IS NOT NULL),
+f AS (SELECT sku, min(CASE WHEN sprice < orgprice THEN saledate END) AS first_markdown FROM p GROUP BY sku),
+u AS (SELECT p.sku, f.first_markdown,
+        coalesce(sum(CASE WHEN f.first_markdown IS NULL OR p.saledate < f.first_markdown THEN p.quantity END), 0) AS full_price_units,
+        coalesce(sum(CASE WHEN p.saledate >= f.first_markdown THEN p.quantity END), 0) AS markdown_units
+      FROM p JOIN f ON p.sku = f.sku GROUP BY p.sku, f.first_markdown)
+SELECT u.sku, k.dept, u.first_markdown, u.full_price_units, u.markdown_units,
+  CAST(u.markdown_units AS DOUBLE) / NULLIF(u.full_price_units + u.markdown_units, 0) AS markdown_unit_share
+FROM u LEFT JOIN sku_info k ON u.sku = k.sku
+"""
+
+
 def sku_sales_lifecycle(spark: SparkSession, source, as_of: dt.date = LAST_SALE_DATE) -> DataFrame:
     """Each sold sku's first and last purchase date, selling days, units, store reach and recency."""
     lines = tables(spark, source).txn_lines
