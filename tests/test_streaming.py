@@ -50,3 +50,15 @@ def test_many_batches_in_load_order_match_sql(spark, landing, fn, sql):
     assert_same(first, sf, sql)
     # A rerun finds nothing new and changes nothing.
     assert_same(fn(spark, landing, target=target, max_files_per_trigger=8), sf, sql)
+
+
+def test_snapshots_of_month_partials_match_sql(spark, landing):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    target = _fresh()
+    # Small triggers and a snapshot after every two batches: the first run
+    # writes a snapshot, the rerun reads from it.
+    first = store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=4, snapshot_every=2)
+    assert_same(first, sf, STORE_MONTH_ACTIVITY_SQL)
+    assert os.path.isdir(os.path.join(target, "months_snapshots"))
+    again = store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=4, snapshot_every=2)
+    assert_same(again, sf, STORE_MONTH_ACTIVITY_SQL)

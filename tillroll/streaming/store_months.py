@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.codes import is_purchase, is_return
-from tillroll.streaming.lines import job_dir, read_batches, read_line_stream, run_to_completion, write_batch
+from tillroll.streaming.lines import job_dir, read_folded, read_line_stream, run_to_completion, write_batch
 
 MONTH_PARTS = T.StructType(
     [
@@ -59,6 +59,19 @@ def month_partials(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_month_partials(months: DataFrame) -> DataFrame:
+    """Month partials merged into one partial per store-month, in the same layout."""
+    return months.groupBy("store", "yr", "mth").agg(
+        F.bit_or("p_mask").alias("p_mask"),
+        F.bit_or("r_mask").alias("r_mask"),
+        F.bit_or("a_mask").alias("a_mask"),
+        F.sum("purchase_lines").cast("long").alias("purchase_lines"),
+        F.sum("purchase_revenue").cast("decimal(22,2)").alias("purchase_revenue"),
+        F.sum("purchase_units").cast("long").alias("purchase_units"),
+        F.sum("return_units").cast("long").alias("return_units"),
+    )
+
+
 def fold_month_partials(months: DataFrame, returned: DataFrame) -> DataFrame:
     """Combine batch partials into the roll-up; returned skus are counted once across batches."""
     skus = returned.select("store", "yr", "mth", "sku").distinct().groupBy("store", "yr", "mth").agg(F.count(F.lit(1)).alias("returned_skus"))
@@ -76,11 +89,15 @@ def fold_month_partials(months: DataFrame, returned: DataFrame) -> DataFrame:
     )
 
 
-def incremental_store_month_activity(spark: SparkSession, source, target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def incremental_store_month_activity(
+    spark: SparkSession, source, target: str | None = None, max_files_per_trigger: int | None = None, snapshot_every: int = 64
+) -> DataFrame:
     """Keep the store-month roll-up current from lines read as a stream; returns the roll-up so far.
 
     Each micro-batch writes its own partial sums; the roll-up folds them, so a
-    late line updates the month of its sale date whenever it arrives.
+    late line updates the month of its sale date whenever it arrives.  Once
+    ``snapshot_every`` batches have piled up, their partials are merged into a
+    snapshot that later reads start from.
     """
     root = job_dir(spark, "store_month_activity_stream", source, target)
     months_dir = os.path.join(root, "months")
@@ -94,4 +111,6 @@ def incremental_store_month_activity(spark: SparkSession, source, target: str |
         write_batch(returned.distinct(), returned_dir, batch_id)
 
     run_to_completion(read_line_stream(spark, source, max_files_per_trigger), process, os.path.join(root, "_checkpoint"))
-    return fold_month_partials(read_batches(spark, months_dir, MONTH_PARTS), read_batches(spark, returned_dir, RETURNED_PARTS))
+    months = read_folded(spark, months_dir, MONTH_PARTS, merge_month_partials, snapshot_every)
+    returned = read_folded(spark, returned_dir, RETURNED_PARTS, lambda df: df.distinct(), snapshot_every)
+    return fold_month_partials(months, returned)
