@@ -34,11 +34,11 @@ def _store_sku_days(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _department_days(t, purchases: DataFrame) -> DataFrame:
-    """(store, department, saledate) sums; departments named by description, so shared names merge."""
+def _department_days(t, sku_days: DataFrame) -> DataFrame:
+    """(store, department, saledate) sums of (store, sku, saledate) sums; departments named by description, so shared names merge."""
     depts = F.broadcast(t.dept_info.select("dept", F.col("deptdesc").alias("department")))
     per_day = (
-        _store_sku_days(purchases)
+        sku_days
         .join(t.sku_info.select("sku", "dept"), "sku")
         .join(depts, "dept")
         .groupBy("store", "department", "saledate")
@@ -57,10 +57,10 @@ def _with_store(t, df: DataFrame) -> DataFrame:
     return df.join(t.store_info.select("store", "state", "city"), "store")
 
 
-def _rate_comparison(t, purchases: DataFrame, before: int, after: int, names: tuple[str, str]) -> DataFrame:
+def _rate_comparison(t, sku_days: DataFrame, before: int, after: int, names: tuple[str, str]) -> DataFrame:
     b, a = names
     m = F.month("saledate")
-    days = _department_days(t, purchases)
+    days = _department_days(t, sku_days)
     out = days.groupBy("store", "department").agg(
         F.sum(F.when(m == before, F.col("amt"))).cast(MONEY_SUM).alias(f"{b}_sales"),
         F.sum(F.when(m == after, F.col("amt"))).cast(MONEY_SUM).alias(f"{a}_sales"),
@@ -70,19 +70,32 @@ def _rate_comparison(t, purchases: DataFrame, before: int, after: int, names: tu
     return out.withColumn(f"{b}_rate", rate(f"{b}_sales", f"{b}_days")).withColumn(f"{a}_rate", rate(f"{a}_sales", f"{a}_days"))
 
 
-def _covered_purchases(t, min_days: int, months=None, skip=()) -> DataFrame:
-    lines = t.txn_lines
-    purchases = lines.where(is_purchase() & F.col("saledate").isNotNull())
+def _covered_sku_days(t, min_days: int, months=None, skip=()) -> DataFrame:
+    """Purchase sums per (store, sku, saledate) in store-months with ``min_days`` distinct dates of any line type.
+
+    Every dated line is summed to (store, sku, day), purchase measures taken
+    from purchase lines only, and the semi join on covered months runs on
+    those day rows rather than on lines.  Coverage is a day bitmask per
+    store-month over the same day rows; since OR-ing ignores repeats, Spark
+    drops the sku grouping there and its scan reads only store and saledate.
+    """
+    lines = t.txn_lines.where(F.col("saledate").isNotNull())
     if months is not None:
-        purchases = purchases.where(F.month("saledate").isin(*months))
+        lines = lines.where(F.month("saledate").isin(*months))
     if skip:
-        purchases = exclude_months(purchases, "saledate", skip)
-    return keep_covered_months(purchases, lines, min_days)
+        lines = exclude_months(lines, "saledate", skip)
+    p = is_purchase()
+    per_day = lines.groupBy("store", "sku", "saledate").agg(
+        F.sum(F.when(p, F.col("amt"))).alias("amt"),
+        F.count(F.when(p, F.lit(1))).alias("lines"),
+        F.count(F.when(p, F.col("quantity"))).alias("qty_lines"),
+        F.sum(F.when(p, F.col("quantity"))).alias("quantity"),
+    )
+    return keep_covered_months(per_day.where(F.col("lines") > 0), per_day, min_days)
 
 
 def _growth(t, before: int, after: int, floor, min_days: int, inclusive: bool) -> DataFrame:
-    purchases = _covered_purchases(t, min_days, months=(before, after))
-    out = _rate_comparison(t, purchases, before, after, ("nov", "dec"))
+    out = _rate_comparison(t, _covered_sku_days(t, min_days, months=(before, after)), before, after, ("nov", "dec"))
     above = (lambda c: F.col(c) >= floor) if inclusive else (lambda c: F.col(c) > floor)
     out = out.where(above("nov_sales") & above("dec_sales")).withColumn(
         "pct_change", F.try_divide(F.col("dec_rate") - F.col("nov_rate"), F.col("nov_rate")) * 100
@@ -157,8 +170,7 @@ def department_decline(spark: SparkSession, source, before: int = 8, after: int
     months still get a row with NULL rates.
     """
     t = tables(spark, source)
-    purchases = _covered_purchases(t, min_days, skip=skip)
-    out = _rate_comparison(t, purchases, before, after, ("aug", "sep")).withColumn("decrease", F.col("aug_rate") - F.col("sep_rate"))
+    out = _rate_comparison(t, _covered_sku_days(t, min_days, skip=skip), before, after, ("aug", "sep")).withColumn("decrease", F.col("aug_rate") - F.col("sep_rate"))
     return (
         _with_store(t, out)
         .select("store", "state", "city", "department", "aug_sales", "sep_sales", "aug_days", "sep_days", "aug_rate", "sep_rate", "decrease")
@@ -177,7 +189,7 @@ def _count_comparison(t, before: int, after: int, measure: str, skip) -> DataFra
     if skip:
         purchases = exclude_months(purchases, "saledate", skip)
     m = F.month("saledate")
-    days = _department_days(t, purchases)
+    days = _department_days(t, _store_sku_days(purchases))
     zero = F.lit(0).cast("long")
     out = days.groupBy("store", "department").agg(
         F.coalesce(F.sum(F.when(m == before, F.col(measure))), zero).cast("long").alias("b"),
