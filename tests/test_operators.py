@@ -2,8 +2,11 @@
 
 import statistics
 
+from pyspark.sql import functions as F
+
 from tillroll.operators.matching import count_unmatched, most_dispersed
 from tillroll.operators.periods import compare_periods
+from tillroll.operators.ranking import global_rank
 
 
 def test_compare_periods_nulls_and_other_periods(spark):
@@ -31,3 +34,10 @@ def test_most_dispersed_threshold_ties_and_nulls(spark):
     top = [(r.k, r.sd) for r in most_dispersed(df, "k", "v", "e", 1, k=2, name="sd").collect()]
     assert top == [(1, statistics.stdev([1.0, 5.0, 9.0])), (2, statistics.stdev([11.0, 15.0, 19.0]))]
     assert [r.k for r in most_dispersed(df, "k", "v", "e", 3).collect()] == []
+
+
+def test_global_rank_matches_a_plain_rank_over_many_partitions(spark):
+    rows = spark.range(0, 200_000, 1, 8).select("id", (F.xxhash64("id") % 50_000).alias("value"))
+    ranked = global_rank(rows, "value").select("value", "rank").toPandas()
+    expected = ranked["value"].rank(method="min", ascending=False).astype(int)
+    assert (ranked["rank"] == expected).all()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.storage import ensure_checkpoint_dir
+
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -39,11 +41,13 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", descending: bool
     Rows are range-partitioned on the value, so equal values share a
     partition.  Each partition ranks locally, and adds the number of rows in
     the partitions before it.  Only one count per partition goes through a
-    single task.
+    single task.  The partitioned rows are checkpointed before both uses:
+    range bounds come from a sample, and a second one would draw others.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_part").orderBy(key)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

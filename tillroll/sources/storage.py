@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,10 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.partition("[")[0] == "local":
+        # One process is driver and executor: any folder of this machine is shared.
+        folder = tempfile.mkdtemp(prefix="tillroll-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return folder
