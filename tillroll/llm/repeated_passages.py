@@ -35,8 +35,8 @@ from tillroll.llm.workers import with_package
 
 LENGTH = 50
 ANCHOR = 24
-INDEX_PART_BYTES = 48_000_000
-BATCH_BYTES = 24_000_000
+INDEX_PART_BYTES = 24_000_000
+BATCH_BYTES = 6_000_000
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -136,7 +136,10 @@ def judge(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray) -> tuple[
 
 
 def _packs(rows: list[tuple[int, int]], parts: int, anchor, content, place, owner) -> Iterator[tuple]:
-    """Entries grouped by index part; ``owner`` is each entry's row in ``rows`` (row_key, doc_id)."""
+    """Entries grouped by index part; ``owner`` is each entry's row in ``rows`` (row_key, doc_id).
+
+    The part is a function of the whole anchor, so half of its bits are enough within a part.
+    """
     keys, ids = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64)
     part = (mix(anchor) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((owner, part))
@@ -145,7 +148,7 @@ def _packs(rows: list[tuple[int, int]], parts: int, anchor, content, place, owne
         if len(chunk):
             own, count = np.unique(owner[chunk], return_counts=True)
             take = order[chunk]
-            yield int(part[chunk[0]]), keys[own], ids[own], count.astype("<u4"), anchor[take], content[take], place[take].astype("<u4")
+            yield int(part[chunk[0]]), keys[own], ids[own], count.astype("<u4"), anchor[take].astype("<u4"), content[take], place[take].astype("<u4")
 
 
 def _entries(packs: list[tuple]) -> pa.RecordBatch:
@@ -174,7 +177,7 @@ def _scan_batch(rows, parts, anchor, content, place, owner) -> Iterator[tuple]:
     single = (first | equal) & ~several
     marker = np.concatenate(([True], anchor[1:] != anchor[:-1])) & several
     sent = single | marker
-    yield from _packs(rows, parts, anchor[sent], np.where(marker, 0, content)[sent].astype(np.uint64), place[position[sent]], owner[position[sent]])
+    yield from _packs(rows, parts, anchor[sent], np.where(marker, 0, content)[sent].astype(content.dtype), place[position[sent]], owner[position[sent]])
     done = removed | ((first | equal) & several)
     order = np.argsort(owner[position[done]], kind="stable")
     own, where, gone = owner[position[done]][order], place[position[done]][order], removed[done][order]
@@ -193,11 +196,12 @@ def _index(entries: DataFrame) -> DataFrame:
         levels, keys, places, at = Levels(), [], [], 0
         for pack in packs.itertuples(index=False):
             count = np.frombuffer(pack.count, "<u4")
-            anchor = np.frombuffer(pack.anchor, np.uint64)
+            anchor = np.frombuffer(pack.anchor, "<u4")
+            content = np.frombuffer(pack.content, f"<u{len(pack.content) // len(anchor)}")
             keys.append(np.repeat(np.frombuffer(pack.row_key, np.int64), count))
             places.append(np.frombuffer(pack.place, "<u4"))
             doc_id = np.repeat(np.frombuffer(pack.doc_id, np.int64), count)
-            levels.add(anchor, np.frombuffer(pack.content, np.uint64), doc_id, np.arange(at, at + len(anchor)))
+            levels.add(anchor, content, doc_id, np.arange(at, at + len(anchor)))
             at += len(anchor)
         anchor, content, doc_id, position = levels.whole()
         removed, _, contents = judge(anchor, content, doc_id)
@@ -266,14 +270,15 @@ def _whole_segments(text: str, removed: np.ndarray) -> np.ndarray:
 
 
 def _open_runs(text: str, removed: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, 1, start) of every single run of the segments that begin at ``open_``."""
+    """(hash, its upper half, start) of every single run of the segments that begin at ``open_``."""
     starts = _whole_segments(text, open_)
     hashes = [_NONE]
     for at, data in text_blocks(text):
         inside = starts[(starts >= at) & (starts < at + BLOCK)] - at
         if len(inside):
             hashes.append(Runs(data).hashes(inside, inside + LENGTH))
-    return np.concatenate(hashes), np.ones(len(starts), np.uint64), np.sort(starts)
+    hashes = np.concatenate(hashes)
+    return hashes, np.maximum(1, hashes >> np.uint64(32)).astype("<u4"), np.sort(starts)
 
 
 def _in_batches(batches, parts: int, keys_of, settled_of=None) -> Iterator[pa.RecordBatch]:
