@@ -16,7 +16,8 @@ the corpus, so the suffixes of a text are indexed sparsely:
    passages - are single runs compared, through an index of the same kind.
 
 A passage that very many documents share sends one entry per batch, so no part
-of the index grows with the copies.  Hashes have 64 bits.
+of the index grows with the copies.  Texts are needed twice more, to find and
+to cut runs; they are dealt out once, compressed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ from tillroll.llm.text_hashing import mix
 from tillroll.llm.workers import with_package
 
 LENGTH = 50
+CONTENT_BYTES = 6
 ANCHOR = 24
-INDEX_PART_BYTES = 24_000_000
+INDEX_PART_BYTES = 48_000_000
 BATCH_BYTES = 6_000_000
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -148,7 +151,21 @@ def _packs(rows: list[tuple[int, int]], parts: int, anchor, content, place, owne
         if len(chunk):
             own, count = np.unique(owner[chunk], return_counts=True)
             take = order[chunk]
-            yield int(part[chunk[0]]), keys[own], ids[own], count.astype("<u4"), anchor[take].astype("<u4"), content[take], place[take].astype("<u4")
+            yield int(part[chunk[0]]), keys[own], ids[own], count.astype("<u4"), anchor[take].astype("<u4"), _narrow(content[take]), place[take].astype("<u4")
+
+
+def _narrow(content: np.ndarray) -> np.ndarray:
+    """The low six bytes of each 64-bit content, which is only compared under one anchor; shorter ones stay."""
+    if content.itemsize < 8:
+        return content
+    return np.ascontiguousarray(content.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CONTENT_BYTES])
+
+
+def _widen(packed: bytes, count: int) -> np.ndarray:
+    rows = np.zeros((count, 8), dtype=np.uint8)
+    stored = np.frombuffer(packed, np.uint8).reshape(count, -1)
+    rows[:, : stored.shape[1]] = stored
+    return rows.view("<u8").ravel()
 
 
 def _entries(packs: list[tuple]) -> pa.RecordBatch:
@@ -197,7 +214,7 @@ def _index(entries: DataFrame) -> DataFrame:
         for pack in packs.itertuples(index=False):
             count = np.frombuffer(pack.count, "<u4")
             anchor = np.frombuffer(pack.anchor, "<u4")
-            content = np.frombuffer(pack.content, f"<u{len(pack.content) // len(anchor)}")
+            content = _widen(pack.content, len(anchor))
             keys.append(np.repeat(np.frombuffer(pack.row_key, np.int64), count))
             places.append(np.frombuffer(pack.place, "<u4"))
             doc_id = np.repeat(np.frombuffer(pack.doc_id, np.int64), count)
@@ -235,6 +252,7 @@ def removed_bytes(text: str, starts: np.ndarray) -> np.ndarray:
 def repeated_bytes(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """(row_key, doc_id, text, removed): each document with the starts of its repeated runs.
 
+    ``text`` is compressed; ``_plain`` restores it.
     Without text, only (row_key, removed) of documents that lose something.
 
     ``removed`` packs the starts, in bytes of the UTF-8 text, as little-endian
@@ -255,7 +273,7 @@ def repeated_bytes(docs: DataFrame, with_text: bool = True) -> DataFrame:
 
     keyed = texts.where("doc_id IS NOT NULL")
     found = _index(keyed.select("row_key", "doc_id", "text").mapInArrow(index_segments, ENTRY))
-    by_key = texts.repartition("row_key")
+    by_key = texts.select("row_key", "doc_id", "text").mapInArrow(_compress, "row_key long, doc_id long, text binary").repartition("row_key")
     told = by_key.join(found, "row_key").select("row_key", "doc_id", "text", "removed", "open")
     runs = _index(told.mapInArrow(index_runs, ENTRY)).select("row_key", "removed")
     return by_key.join(runs, "row_key", "left") if with_text else runs
@@ -281,6 +299,18 @@ def _open_runs(text: str, removed: np.ndarray, open_: np.ndarray) -> tuple[np.nd
     return hashes, np.maximum(1, hashes >> np.uint64(32)).astype("<u4"), np.sort(starts)
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = [pack(text.encode("utf-8", "surrogatepass")) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["row_key"], batch["doc_id"], pa.array(packed, pa.binary())], ["row_key", "doc_id", "text"])
+
+
+def _plain(text: str | bytes) -> str:
+    """A text as it was before ``_compress``."""
+    return text if isinstance(text, str) else zstandard.ZstdDecompressor().decompress(text).decode("utf-8", "surrogatepass")
+
+
 def _in_batches(batches, parts: int, keys_of, settled_of=None) -> Iterator[pa.RecordBatch]:
     """Gather rows up to ``BATCH_BYTES`` of text and scan them as one batch of the index."""
     rows, found, size = [], [], 0
@@ -293,7 +323,7 @@ def _in_batches(batches, parts: int, keys_of, settled_of=None) -> Iterator[pa.Re
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns] + [[None] * len(batch)] * (5 - batch.num_columns)
         for key, doc_id, text, removed, open_ in zip(*columns):
-            removed, open_ = _places(removed), _places(open_)
+            text, removed, open_ = _plain(text), _places(removed), _places(open_)
             if settled_of and len(removed):
                 yield _entries([_settled((key, doc_id), parts, settled_of(text, removed), _NONE)])
             rows.append((key, doc_id))
@@ -319,6 +349,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for text, starts in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
+                text = _plain(text)
                 data = text.encode("utf-8", "surrogatepass")
                 gone = removed_bytes(text, _places(starts))
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
