@@ -249,18 +249,19 @@ def removed_bytes(text: str, starts: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def repeated_bytes(docs: DataFrame, with_text: bool = True) -> DataFrame:
-    """(row_key, doc_id, text, removed): each document with the starts of its repeated runs.
+def repeated_bytes(docs: DataFrame) -> DataFrame:
+    """(row_key, doc_id, text, rest, removed): each document with the starts of its repeated runs.
 
-    ``text`` is compressed; ``_plain`` restores it.
-    Without text, only (row_key, removed) of documents that lose something.
+    ``text`` is compressed; ``_plain`` restores it.  ``rest`` holds the other columns.
 
     ``removed`` packs the starts, in bytes of the UTF-8 text, as little-endian
     32-bit numbers; ``removed_bytes`` turns them into a mask.  Documents that
     share an id do not count against each other, and a row without an id
     neither loses bytes nor counts against others.
     """
-    texts = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(*others) if others else F.struct(F.lit(0).alias("none"))
+    texts = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     total = texts.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     parts = int(total // INDEX_PART_BYTES) + 1
@@ -273,10 +274,12 @@ def repeated_bytes(docs: DataFrame, with_text: bool = True) -> DataFrame:
 
     keyed = texts.where("doc_id IS NOT NULL")
     found = _index(keyed.select("row_key", "doc_id", "text").mapInArrow(index_segments, ENTRY))
-    by_key = texts.select("row_key", "doc_id", "text").mapInArrow(_compress, "row_key long, doc_id long, text binary").repartition("row_key")
-    told = by_key.join(found, "row_key").select("row_key", "doc_id", "text", "removed", "open")
+    # Both joins take every column, so that they share one exchange of the texts.
+    packed = texts.select("row_key", "doc_id", "text", "rest")
+    by_key = packed.mapInArrow(_compress, packed.withColumn("text", F.encode("text", "utf-8")).schema).repartition("row_key")
+    told = by_key.join(found, "row_key").select("row_key", "doc_id", "text", "removed", "open", "rest")
     runs = _index(told.mapInArrow(index_runs, ENTRY)).select("row_key", "removed")
-    return by_key.join(runs, "row_key", "left") if with_text else runs
+    return by_key.join(runs, "row_key", "left")
 
 
 def _whole_segments(text: str, removed: np.ndarray) -> np.ndarray:
@@ -303,7 +306,8 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
         packed = [pack(text.encode("utf-8", "surrogatepass")) for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["row_key"], batch["doc_id"], pa.array(packed, pa.binary())], ["row_key", "doc_id", "text"])
+        columns = [pa.array(packed, pa.binary()) if name == "text" else batch[name] for name in batch.schema.names]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
 
 def _plain(text: str | bytes) -> str:
@@ -321,7 +325,7 @@ def _in_batches(batches, parts: int, keys_of, settled_of=None) -> Iterator[pa.Re
         return _entries(list(_scan_batch(rows, parts, anchor, content, place, owner))) if len(anchor) else None
 
     for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns] + [[None] * len(batch)] * (5 - batch.num_columns)
+        columns = [c.to_pylist() for c in batch.columns[:5]] + [[None] * len(batch)] * max(0, 5 - batch.num_columns)
         for key, doc_id, text, removed, open_ in zip(*columns):
             text, removed, open_ = _plain(text), _places(removed), _places(open_)
             if settled_of and len(removed):
@@ -360,8 +364,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], *[pa.array(n, k) for n, k in zip(numbers, kinds)]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    rows = repeated_bytes(docs).select("doc_id", "text", "removed")
-    return rows.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return repeated_bytes(docs.select("doc_id", "text")).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -370,21 +373,19 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Characters that a cut splits go whole.  Null texts become empty; rows
     without an id stay as they are.
     """
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    runs = repeated_bytes(docs.select("doc_id", "text"), with_text=False)
-    joined = keyed.join(runs.withColumnRenamed("row_key", "_row_key").withColumnRenamed("removed", "_removed"), "_row_key", "left")
-    names = joined.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, starts in zip(batch["text"].to_pylist(), batch["_removed"].to_pylist()):
-                text = text or ""
+            for packed, starts in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
+                text = _plain(packed)
                 left = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)[~removed_bytes(text, _places(starts))]
                 texts.append(left.tobytes().decode("utf-8", "ignore"))
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), batch["rest"]], ["doc_id", "text", "rest"])
 
-    rest = joined.mapInArrow(cut, joined.schema)
+    rows = repeated_bytes(docs)
+    schema = rows.select("doc_id", F.lit("").cast("string").alias("text"), "rest").schema
+    rest = rows.mapInArrow(cut, schema).select("doc_id", "text", "rest.*")
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(docs.columns)
