@@ -70,7 +70,8 @@ def extreme_period(
 
     Rows with a NULL metric never win.
     """
-    m = F.col(metric).desc() if highest else F.col(metric).asc()
+    rounded = F.round(metric, 9)  # equal rates over different day counts can differ in the last digits
+    m = rounded.desc() if highest else rounded.asc()
     return first_per_group(monthly.where(F.col(metric).isNotNull()), keys, [m, *period])
 
 

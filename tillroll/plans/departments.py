@@ -167,10 +167,14 @@ def department_decline(spark: SparkSession, source, before: int = 8, after: int
     """Store departments ranked by the fall in daily purchase revenue (before minus after).
 
     Every covered month is kept, so departments that sold only in other
-    months still get a row with NULL rates.
+    months still get a row with NULL rates.  A month whose sales add up to 0
+    has no rate either.
     """
     t = tables(spark, source)
-    out = _rate_comparison(t, _covered_sku_days(t, min_days, skip=skip), before, after, ("aug", "sep")).withColumn("decrease", F.col("aug_rate") - F.col("sep_rate"))
+    out = _rate_comparison(t, _covered_sku_days(t, min_days, skip=skip), before, after, ("aug", "sep"))
+    for month in ("aug", "sep"):
+        out = out.withColumn(f"{month}_rate", F.when(F.col(f"{month}_sales") != 0, F.col(f"{month}_rate")))
+    out = out.withColumn("decrease", F.col("aug_rate") - F.col("sep_rate"))
     return (
         _with_store(t, out)
         .select("store", "state", "city", "department", "aug_sales", "sep_sales", "aug_days", "sep_days", "aug_rate", "sep_rate", "decrease")
@@ -179,7 +183,8 @@ def department_decline(spark: SparkSession, source, before: int = 8, after: int
 
 
 DEPARTMENT_DECLINE_SQL = f"""
-SELECT *, aug_rate - sep_rate AS decrease
+SELECT * REPLACE (CASE WHEN aug_sales <> 0 THEN aug_rate END AS aug_rate, CASE WHEN sep_sales <> 0 THEN sep_rate END AS sep_rate),
+  CASE WHEN aug_sales <> 0 THEN aug_rate END - CASE WHEN sep_sales <> 0 THEN sep_rate END AS decrease
 FROM ({_rates_sql(8, 9, 'aug', 'sep', "WHERE NOT (saledate >= DATE '2005-08-01' AND saledate < DATE '2005-09-01')")})
 """
 

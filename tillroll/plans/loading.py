@@ -69,7 +69,7 @@ def ingest_txn_lines(spark: SparkSession, source, target: str | None = None, qua
     """
     t = tables(spark, source)
     target = target or default_target(spark, "txn_lines_clean", source)
-    quarantine = quarantine or default_target(spark, "txn_lines_quarantine", source)
+    quarantine = quarantine or default_target(spark, "txn_lines_rejected", source)
     write_table(_sale_month(clean_lines(t.txn_lines)), target, partition_by=["sale_month"])
     write_table(rejected_lines(t.txn_lines), quarantine)
     return spark.read.schema(TXN_LINES).parquet(target).select(*TXN_COLUMNS)

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import SKIPPED_MONTH, active_days, days_in_month
 from tillroll.functions.codes import is_purchase, is_return
 from tillroll.operators.periods import clean_months, exclude_months, purchase_months, rate, store_month_rollup
+from tillroll.sources.storage import default_target, write_table
 from tillroll.sources.tables import tables
 
 
-def store_month_activity(spark: SparkSession, source) -> DataFrame:
-    """One row per store and calendar month with trading days and measures.
+def store_month_activity(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """One row per store and calendar month with trading days and measures, stored by year and month.
 
     August 2005 is included; every line counts, repeated rows included.
+    Returns the table as written.
     """
-    return store_month_rollup(tables(spark, source).txn_lines)
+    rollup = store_month_rollup(tables(spark, source).txn_lines)
+    target = target or default_target(spark, "store_months", source)
+    write_table(rollup.repartition("yr", "mth"), target, partition_by=["yr", "mth"])
+    return spark.read.schema(rollup.schema).parquet(target).select(*rollup.columns)
 
 
 STORE_MONTH_ACTIVITY_SQL = """

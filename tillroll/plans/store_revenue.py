@@ -300,7 +300,7 @@ def top_growth_store(spark: SparkSession, source, before: int = 11, after: int =
     """
     t = tables(spark, source)
     rates = _growth_rates(t, before, after, min_days).withColumn("increase", F.col("dec_rate") - F.col("nov_rate"))
-    winner = rates.where(F.col("increase").isNotNull()).orderBy(F.col("increase").desc(), "store").limit(1)
+    winner = rates.where(F.col("increase").isNotNull()).orderBy(F.round("increase", 9).desc(), "store").limit(1)
     return winner.join(t.store_msa, "store").select("store", "city", "state")
 
 
@@ -319,7 +319,7 @@ GROUP BY store
 
 TOP_GROWTH_STORE_SQL = f"""
 WITH w AS (SELECT store, dec_rate - nov_rate AS increase FROM ({GROWTH_RATES_SQL})
-           WHERE dec_rate - nov_rate IS NOT NULL ORDER BY increase DESC, store LIMIT 1)
+           WHERE dec_rate - nov_rate IS NOT NULL ORDER BY round(increase, 9) DESC, store LIMIT 1)
 SELECT w.store, m.city, m.state FROM w JOIN store_msa m ON w.store = m.store
 """
 

@@ -31,16 +31,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of written tables or stream state changes, so
 # that a new layout never reads state written by an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def default_target(spark: SparkSession, table: str, source) -> str:
     """A per-source folder for ``table`` under the shared folder.
 
-    The source path and the layout version are part of the name, so outputs
-    derived from different inputs or written in another layout never mix.
+    The source path or database and the layout version are part of the name,
+    so outputs derived from different inputs or written in another layout
+    never mix.  DataFrames have no lasting name: jobs on them need a target.
     """
-    tag = hashlib.sha1(str(getattr(source, "root", None) or source).encode()).hexdigest()[:12]
+    database = getattr(source, "database", None)
+    name = source if isinstance(source, str) else source.root or (database and f"database {database}")
+    if not name:
+        raise ValueError(f"{table}: name a target folder when the tables are given as DataFrames")
+    tag = hashlib.sha1(name.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "tillroll", f"layout{LAYOUT_VERSION}", table, tag)
 
 

@@ -33,9 +33,13 @@ LATE_COUNTS = T.StructType([T.StructField("store", T.LongType()), T.StructField(
 
 
 def _day_stream(stream: DataFrame, lateness_days: int) -> DataFrame:
-    return stream.where(accepted_on_time(lateness_days)).withColumn("day_ts", F.to_timestamp("saledate")).withWatermark(
-        "day_ts", f"{lateness_days} days"
-    )
+    """Lines accepted on time, by sale day.
+
+    Only a line's own load time decides.  A watermark on the sale day would
+    drop accepted lines after one with a future date; without it the state
+    holds a row per store and day.
+    """
+    return stream.where(accepted_on_time(lateness_days)).withColumn("day_ts", F.to_timestamp("saledate"))
 
 
 def _latest(updates: DataFrame, keys, values) -> DataFrame:
@@ -87,6 +91,7 @@ RETURN_UPDATES = T.StructType(
         T.StructField("purchase_amt", T.DecimalType(22, 2)),
         T.StructField("return_amt", T.DecimalType(22, 2)),
         T.StructField("return_lines", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 
@@ -117,7 +122,7 @@ def streaming_return_alerts(
     """Store-days whose returns reach ``share`` of purchases, from a stream of lines.
 
     Each micro-batch records the updated day totals.  A day is alerted once,
-    in the batch where it closes (its sale date falls behind the watermark),
+    in the batch where it closes (no line loaded from then on is accepted),
     so the alert table never repeats a day.  Returns the alerts as of the
     whole stream read so far: closed days from the alert table and open days
     evaluated on their current totals.
@@ -134,17 +139,18 @@ def streaming_return_alerts(
             F.coalesce(F.sum(F.when(is_purchase(), F.col("amt"))), zero).alias("purchase_amt"),
             F.coalesce(F.sum(F.when(is_return(), F.col("amt"))), zero).alias("return_amt"),
             F.count(F.when(is_return(), F.lit(1))).alias("return_lines"),
+            F.max("loaded_at").cast("timestamp").alias("loaded_at"),
         )
     )
     values = ["purchase_amt", "return_amt", "return_lines"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates_dir, batch_id)
-        totals = _latest(read_batches(spark, updates_dir, RETURN_UPDATES).where(F.col("batch_id") <= batch_id), ["store", "day_ts"], values)
-        horizon = totals.agg(F.max("day_ts")).first()[0]
+        totals = _latest(read_batches(spark, updates_dir, RETURN_UPDATES).where(F.col("batch_id") <= batch_id), ["store", "day_ts"], [*values, "loaded_at"])
+        horizon = totals.agg(F.max("loaded_at")).first()[0]
         if horizon is None:
             return
-        closed = totals.where(F.col("day_ts") < F.lit(horizon) - F.expr(f"INTERVAL {lateness_days} DAYS"))
+        closed = totals.where(F.col("day_ts") <= F.lit(horizon) - F.expr(f"INTERVAL {lateness_days} DAYS"))
         done = read_batches(spark, alerts_dir, ALERTS, before=batch_id).select("store", "saledate")
         fresh = (
             _alerting(closed, min_lines, share)
