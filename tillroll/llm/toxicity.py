@@ -114,9 +114,9 @@ def word_features(word: bytes) -> np.ndarray:
 
 def fit_word_table(words: list[bytes], toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Squared-hinge support vector machine on Nyström features, folded into a weight per triple; the bias comes last."""
-    rows = np.stack([word_features(w) for w in words])
     landmarks = np.concatenate((np.flatnonzero(toxic > 0)[:LANDMARKS], np.flatnonzero(toxic < 0)[:LANDMARKS]))
-    kernel = rows @ rows[landmarks].T
+    bases = np.stack([word_features(words[i]) for i in landmarks])
+    kernel = np.vstack([bases @ word_features(w) for w in words])
     values, vectors = np.linalg.eigh(kernel[landmarks].astype(np.float64))
     kept = values > 1e-4 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
@@ -126,7 +126,7 @@ def fit_word_table(words: list[bytes], toxic: np.ndarray, weight: np.ndarray) ->
         inside = toxic * (features @ solution) < 1
         part = features[inside] * weight[inside, None]
         solution = np.linalg.solve(part.T @ features[inside] + 0.05 * np.eye(len(solution)), part.T @ toxic[inside])
-    return np.append(rows[landmarks].T @ (whiten @ solution[:-1]), solution[-1]).astype(np.float32)
+    return np.append(bases.T @ (whiten @ solution[:-1]), solution[-1]).astype(np.float32)
 
 
 def _fit_with_hard_words(typical: list[bytes], gain: np.ndarray, other: list[bytes]) -> np.ndarray:
