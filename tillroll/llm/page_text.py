@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "
 INLINE |= {"small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "ins", "del", "img"}
 CLOSES_ITSELF = {"li": {"ul", "ol"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"}, "option": {"select"}, "dd": {"dl"}, "dt": {"dl"}}
 TAGS = ["article", "main", "section", "div", "p", "nav", "header", "footer", "aside", "form", "ul", "li", "table", "h1", "h2", "blockquote", "body"]
+TOGETHER = 100
 _TOKEN = re.compile(r"[a-z]+")
 MAIN_WORDS = {w for name in MAIN_CLASSES for w in _TOKEN.findall(name)}
 KIND_WORDS = [{w for name in names for w in _TOKEN.findall(name)} - MAIN_WORDS for names in FURNITURE.values()]
@@ -113,16 +115,16 @@ class PageTree(HTMLParser):
             if parent >= 0:
                 place[parent] += 1
             kinds = [float(bool(element.words & words)) for words in KIND_WORDS] + [float(element.tag in ("nav", "footer", "aside", "form"))]
-            inherited = np.maximum(kinds, above[parent]) if parent >= 0 else np.array(kinds)
+            inherited = list(map(max, kinds, above[parent])) if parent >= 0 else kinds
             above.append(inherited)
             own = self.elements[parent] if parent >= 0 else element
             rows.append(
                 [float(element.tag == tag) for tag in TAGS]
                 + kinds
-                + inherited.tolist()
+                + inherited
                 + [
                     float(bool(element.words & MAIN_WORDS)),
-                    np.log1p(element.chars),
+                    log1p(element.chars),
                     element.chars / whole,
                     element.linked / max(1, element.chars),
                     element.chars / element.elements,
@@ -204,7 +206,7 @@ def train_page_model() -> BoostedTrees:
 
 def kept_elements(elements: list[Element], margins: np.ndarray) -> np.ndarray:
     """The most likely choice of elements in which whatever is kept has a kept parent."""
-    gain = np.clip(margins, -6, 6) * np.array([1 + np.log1p(e.chars) for e in elements])
+    gain = np.clip(margins, -6, 6) * np.array([1 + log1p(e.chars) for e in elements])
     for i in range(len(elements) - 1, 0, -1):
         gain[elements[i].parent] += max(0.0, gain[i])
     kept = np.zeros(len(elements), dtype=bool)
@@ -216,9 +218,19 @@ def kept_elements(elements: list[Element], margins: np.ndarray) -> np.ndarray:
 
 def main_text(html: str | None, model: BoostedTrees) -> str:
     """The main text of one page: its blocks in order, joined by single spaces."""
-    tree = PageTree(html or "")
-    kept = kept_elements(tree.elements, model.margins(tree.features()))
-    return " ".join("".join(" " if data is None else data for own, data in tree.text if data is None or kept[own]).split())
+    return main_texts([html], model)[0]
+
+
+def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
+    """The main text of each page; the trees judge the elements of all pages together."""
+    trees = [PageTree(html or "") for html in pages]
+    margins = model.margins(np.vstack([tree.features() for tree in trees]))
+    found, at = [], 0
+    for tree in trees:
+        kept = kept_elements(tree.elements, margins[at : at + len(tree.elements)])
+        at += len(tree.elements)
+        found.append(" ".join("".join(" " if data is None else data for own, data in tree.text if data is None or kept[own]).split()))
+    return found
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -236,7 +248,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
         known = BoostedTrees.__new__(BoostedTrees)
         known.depth, known.trees = parts
         for batch in batches:
-            texts = [main_text(html, known) for html in batch["html"].to_pylist()]
+            pages = batch["html"].to_pylist()
+            texts = [text for i in range(0, len(pages), TOGETHER) for text in main_texts(pages[i : i + TOGETHER], known)]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(texts, pa.string())], [*others, "text"])
 
     return with_package(kept).mapInArrow(extract, kept.select(*others, F.lit("").cast("string").alias("text")).schema)
