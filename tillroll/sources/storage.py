@@ -42,7 +42,7 @@ def default_target(spark: SparkSession, table: str, source) -> str:
     never mix.  DataFrames have no lasting name: jobs on them need a target.
     """
     database = getattr(source, "database", None)
-    name = source if isinstance(source, str) else source.root or (database and f"database {database}")
+    name = str(source) if isinstance(source, (str, os.PathLike)) else source.root or (database and f"database {database}")
     if not name:
         raise ValueError(f"{table}: name a target folder when the tables are given as DataFrames")
     tag = hashlib.sha1(name.encode()).hexdigest()[:12]
