@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SHARES = 32
 
+
 def in_fold(doc_id: str, folds: int, fold: int) -> F.Column:
     """Whether the CRC-32 of the id, written as text, leaves ``fold`` when divided by ``folds``.  Null ids are in no fold."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
