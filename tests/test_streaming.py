@@ -62,3 +62,12 @@ def test_snapshots_of_month_partials_match_sql(spark, landing):
     assert os.path.isdir(os.path.join(target, "months_snapshots"))
     again = store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=4, snapshot_every=2)
     assert_same(again, sf, STORE_MONTH_ACTIVITY_SQL)
+
+
+def test_alert_table_holds_each_alert_once(spark, landing):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    target = _fresh()
+    for _ in range(2):
+        store_days.streaming_return_alerts(spark, landing, target=target, max_files_per_trigger=20)
+        stored = spark.read.parquet(os.path.join(target, "alerts")).drop("batch_id")
+        assert_same(stored, sf, store_days.STREAMING_RETURN_ALERTS_SQL)

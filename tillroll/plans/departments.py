@@ -1,15 +1,17 @@
 """Department analyses: period comparisons per store department, mixes and shares.
 
-Lines are summed to (store, sku, day) before the catalogue join, so the join
-sees far fewer rows than the line table, and a best-selling sku brings one
-row per store-day instead of one per line.  The department table is a fixed
-list of about sixty rows and is broadcast; the catalogue join is left to
-Spark, which broadcasts or shuffles it by measured size and splits skewed
-partitions under adaptive execution.
+Lines get their department before the first aggregate: hardly any two lines
+share store, sku and day, so summing to that grain first would shuffle the
+line table once more for nothing.  The department table is a fixed list of
+about sixty rows and is broadcast; the catalogue join is left to Spark, which
+broadcasts or shuffles it by measured size and splits skewed partitions under
+adaptive execution.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,32 +26,10 @@ from tillroll.sources.tables import tables
 MONEY_SUM = "decimal(22,2)"
 
 
-def _store_sku_days(purchases: DataFrame) -> DataFrame:
-    """Purchase lines summed to (store, sku, saledate)."""
-    return purchases.groupBy("store", "sku", "saledate").agg(
-        F.sum("amt").alias("amt"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count("quantity").alias("qty_lines"),
-        F.sum("quantity").alias("quantity"),
-    )
-
-
-def _department_days(t, sku_days: DataFrame) -> DataFrame:
-    """(store, department, saledate) sums of (store, sku, saledate) sums; departments named by description, so shared names merge."""
+def _with_department(t, lines: DataFrame) -> DataFrame:
+    """Attach each line's department, named by description so that shared names merge; lines without one drop out."""
     depts = F.broadcast(t.dept_info.select("dept", F.col("deptdesc").alias("department")))
-    per_day = (
-        sku_days
-        .join(t.sku_info.select("sku", "dept"), "sku")
-        .join(depts, "dept")
-        .groupBy("store", "department", "saledate")
-        .agg(
-            F.sum("amt").alias("amt"),
-            F.sum("lines").alias("lines"),
-            F.sum("qty_lines").alias("qty_lines"),
-            F.sum("quantity").alias("quantity"),
-        )
-    )
-    return per_day
+    return lines.join(t.sku_info.select("sku", "dept").join(depts, "dept"), "sku")
 
 
 def _with_store(t, df: DataFrame) -> DataFrame:
@@ -57,11 +37,17 @@ def _with_store(t, df: DataFrame) -> DataFrame:
     return df.join(t.store_info.select("store", "state", "city"), "store")
 
 
-def _rate_comparison(t, sku_days: DataFrame, before: int, after: int, names: tuple[str, str]) -> DataFrame:
+def _rate_comparison(t, lines: DataFrame, min_days: int, before: int, after: int, names: tuple[str, str]) -> DataFrame:
+    """Daily purchase revenue per store and department in two months, over store-months with ``min_days`` dates of any line type.
+
+    Purchases are summed to (store, department, day) first, so the semi join
+    on covered months runs on those few rows.  The scan behind the coverage
+    reads only store and date.
+    """
     b, a = names
     m = F.month("saledate")
-    days = _department_days(t, sku_days)
-    out = days.groupBy("store", "department").agg(
+    days = _with_department(t, lines.where(is_purchase())).groupBy("store", "department", "saledate").agg(F.sum("amt").alias("amt"))
+    out = keep_covered_months(days, lines, min_days).groupBy("store", "department").agg(
         F.sum(F.when(m == before, F.col("amt"))).cast(MONEY_SUM).alias(f"{b}_sales"),
         F.sum(F.when(m == after, F.col("amt"))).cast(MONEY_SUM).alias(f"{a}_sales"),
         F.count(F.when(m == before, F.lit(1))).alias(f"{b}_days"),
@@ -70,32 +56,9 @@ def _rate_comparison(t, sku_days: DataFrame, before: int, after: int, names: tup
     return out.withColumn(f"{b}_rate", rate(f"{b}_sales", f"{b}_days")).withColumn(f"{a}_rate", rate(f"{a}_sales", f"{a}_days"))
 
 
-def _covered_sku_days(t, min_days: int, months=None, skip=()) -> DataFrame:
-    """Purchase sums per (store, sku, saledate) in store-months with ``min_days`` distinct dates of any line type.
-
-    Every dated line is summed to (store, sku, day), purchase measures taken
-    from purchase lines only, and the semi join on covered months runs on
-    those day rows rather than on lines.  Coverage is a day bitmask per
-    store-month over the same day rows; since OR-ing ignores repeats, Spark
-    drops the sku grouping there and its scan reads only store and saledate.
-    """
-    lines = t.txn_lines.where(F.col("saledate").isNotNull())
-    if months is not None:
-        lines = lines.where(F.month("saledate").isin(*months))
-    if skip:
-        lines = exclude_months(lines, "saledate", skip)
-    p = is_purchase()
-    per_day = lines.groupBy("store", "sku", "saledate").agg(
-        F.sum(F.when(p, F.col("amt"))).alias("amt"),
-        F.count(F.when(p, F.lit(1))).alias("lines"),
-        F.count(F.when(p, F.col("quantity"))).alias("qty_lines"),
-        F.sum(F.when(p, F.col("quantity"))).alias("quantity"),
-    )
-    return keep_covered_months(per_day.where(F.col("lines") > 0), per_day, min_days)
-
-
 def _growth(t, before: int, after: int, floor, min_days: int, inclusive: bool) -> DataFrame:
-    out = _rate_comparison(t, _covered_sku_days(t, min_days, months=(before, after)), before, after, ("nov", "dec"))
+    lines = t.txn_lines.where(F.month("saledate").isin(before, after))
+    out = _rate_comparison(t, lines, min_days, before, after, ("nov", "dec"))
     above = (lambda c: F.col(c) >= floor) if inclusive else (lambda c: F.col(c) > floor)
     out = out.where(above("nov_sales") & above("dec_sales")).withColumn(
         "pct_change", F.try_divide(F.col("dec_rate") - F.col("nov_rate"), F.col("nov_rate")) * 100
@@ -171,7 +134,8 @@ def department_decline(spark: SparkSession, source, before: int = 8, after: int
     has no rate either.
     """
     t = tables(spark, source)
-    out = _rate_comparison(t, _covered_sku_days(t, min_days, skip=skip), before, after, ("aug", "sep"))
+    lines = exclude_months(t.txn_lines.where(F.col("saledate").isNotNull()), "saledate", skip)
+    out = _rate_comparison(t, lines, min_days, before, after, ("aug", "sep"))
     for month in ("aug", "sep"):
         out = out.withColumn(f"{month}_rate", F.when(F.col(f"{month}_sales") != 0, F.col(f"{month}_rate")))
     out = out.withColumn("decrease", F.col("aug_rate") - F.col("sep_rate"))
@@ -189,23 +153,20 @@ FROM ({_rates_sql(8, 9, 'aug', 'sep', "WHERE NOT (saledate >= DATE '2005-08-01'
 """
 
 
-def _count_comparison(t, before: int, after: int, measure: str, skip) -> DataFrame:
-    purchases = t.txn_lines.where(is_purchase())
-    if skip:
-        purchases = exclude_months(purchases, "saledate", skip)
-    m = F.month("saledate")
-    days = _department_days(t, _store_sku_days(purchases))
-    zero = F.lit(0).cast("long")
-    out = days.groupBy("store", "department").agg(
-        F.coalesce(F.sum(F.when(m == before, F.col(measure))), zero).cast("long").alias("b"),
-        F.coalesce(F.sum(F.when(m == after, F.col(measure))), zero).cast("long").alias("a"),
-    )
+def _count_comparison(t, before: int, after: int, measure: Callable[[Column], Column], skip) -> DataFrame:
+    """``measure`` (an aggregate) of purchased quantities per store and department in two months, 0 if there are none."""
+    purchases = exclude_months(t.txn_lines.where(is_purchase()), "saledate", skip)
+
+    def measured(month: int) -> Column:
+        return F.coalesce(measure(F.when(F.month("saledate") == month, F.col("quantity"))), F.lit(0)).cast("long")
+
+    out = _with_department(t, purchases).groupBy("store", "department").agg(measured(before).alias("b"), measured(after).alias("a"))
     return _with_store(t, out).withColumn("decrease", F.col("b") - F.col("a"))
 
 
 def department_line_drop(spark: SparkSession, source, before: int = 8, after: int = 9, skip=(SKIPPED_MONTH,)) -> DataFrame:
     """Store departments ranked by how many fewer purchase lines (non-NULL quantity) they rang after than before."""
-    out = _count_comparison(tables(spark, source), before, after, "qty_lines", skip)
+    out = _count_comparison(tables(spark, source), before, after, F.count, skip)
     return out.select(
         "store", "state", "city", "department", F.col("b").alias("lines_aug"), F.col("a").alias("lines_sep"), "decrease"
     ).orderBy(F.col("decrease").desc(), "store", "department")
@@ -213,7 +174,7 @@ def department_line_drop(spark: SparkSession, source, before: int = 8, after: in
 
 def department_unit_drop(spark: SparkSession, source, before: int = 8, after: int = 9, skip=(SKIPPED_MONTH,)) -> DataFrame:
     """Store departments ranked by how many fewer units they sold after than before."""
-    out = _count_comparison(tables(spark, source), before, after, "quantity", skip)
+    out = _count_comparison(tables(spark, source), before, after, F.sum, skip)
     return out.select(
         "store", "state", "city", "department", F.col("b").alias("units_aug"), F.col("a").alias("units_sep"), "decrease"
     ).orderBy(F.col("decrease").desc(), "store", "department")
@@ -247,14 +208,14 @@ FROM ({_DROP_LINES_SQL}) GROUP BY store, state, city, department
 def department_month_revenue(spark: SparkSession, source) -> DataFrame:
     """Purchase lines rolled up to store, catalogue department and month."""
     t = tables(spark, source)
-    per_day = _store_sku_days(t.txn_lines.where(is_purchase() & F.col("saledate").isNotNull()))
+    purchases = t.txn_lines.where(is_purchase() & F.col("saledate").isNotNull())
     return (
-        per_day.join(t.sku_info.select("sku", "dept"), "sku")
+        purchases.join(t.sku_info.select("sku", "dept"), "sku")
         .groupBy("store", "dept", F.year("saledate").alias("yr"), F.month("saledate").alias("mth"))
         .agg(
-            F.sum("amt").cast(MONEY_SUM).alias("revenue"),
+            F.sum("amt").alias("revenue"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-            F.sum("lines").cast("long").alias("lines"),
+            F.count(F.lit(1)).alias("lines"),
             active_days("saledate").alias("selling_days"),
         )
     )
@@ -302,7 +263,7 @@ def markdown_depth_by_department(spark: SparkSession, source) -> DataFrame:
         F.sum(F.col("sprice") * F.col("quantity")).alias("sold_value"),
         F.count(F.when(F.col("sprice") < F.col("orgprice"), F.lit(1))).alias("marked"),
     )
-    depts = F.broadcast(t.dept_info.select("dept", norm_text("deptdesc").alias("_upper"), F.trim("deptdesc").alias("department")))
+    depts = F.broadcast(t.dept_info.select("dept", F.trim("deptdesc").alias("department")))
     per_dept = (
         per_sku.join(t.sku_info.select("sku", "dept"), "sku")
         .groupBy("dept")

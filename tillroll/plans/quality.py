@@ -27,20 +27,23 @@ def data_quality_report(spark: SparkSession, source) -> DataFrame:
     lines = t.txn_lines
     st = sale_type("stype")
     trimmed = F.trim("stype")
-    row_checks = lines.agg(
-        F.count(F.when(F.col("saledate").isNull(), 1)).alias("txn_null_date"),
-        F.count(F.when(F.col("quantity").isNull(), 1)).alias("txn_null_quantity"),
-        F.count(F.when(F.col("amt").isNull(), 1)).alias("txn_null_amt"),
-        F.count(F.when(F.col("sprice").isNull(), 1)).alias("txn_null_sprice"),
-        F.count(F.when(st.isNull() | ~st.isin("P", "R"), 1)).alias("txn_bad_type"),
-        F.count(F.when(trimmed.isin("p", "r"), 1)).alias("txn_lower_type"),
+    row_checks = {
+        "txn_null_date": F.col("saledate").isNull(),
+        "txn_null_quantity": F.col("quantity").isNull(),
+        "txn_null_amt": F.col("amt").isNull(),
+        "txn_null_sprice": F.col("sprice").isNull(),
+        "txn_bad_type": st.isNull() | ~st.isin("P", "R"),
+        "txn_lower_type": trimmed.isin("p", "r"),
+    }
+    # Dealt out by line key once, the lines need no further exchange for either grouping.
+    distinct_rows = lines.repartition(*LINE_KEY).groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct_rows.groupBy(*LINE_KEY).agg(
+        *[F.sum(F.when(found, F.col("_n")).otherwise(0)).alias(name) for name, found in row_checks.items()],
+        (F.sum("_n") - F.count(F.lit(1))).alias("txn_exact_copies"),
+        F.when(F.min("loaded_at") < F.max("loaded_at"), 1).otherwise(0).alias("txn_redelivered_keys"),
     )
-    distinct_rows = lines.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    copies = distinct_rows.agg(F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).alias("txn_exact_copies"))
-    redelivered = (
-        distinct_rows.groupBy(*LINE_KEY)
-        .agg(F.count_distinct("loaded_at").alias("_loads"))
-        .agg(F.count(F.when(F.col("_loads") > 1, 1)).alias("txn_redelivered_keys"))
+    line_checks = per_key.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*row_checks, "txn_exact_copies", "txn_redelivered_keys"]]
     )
     sku_checks = t.sku_info.agg(
         F.count(F.when(F.col("color").isNull(), 1)).alias("sku_null_color"),
@@ -62,7 +65,7 @@ def data_quality_report(spark: SparkSession, source) -> DataFrame:
         .join(t.store_msa.select("store"), "store", "left_anti")
         .agg(F.count(F.lit(1)).alias("store_without_msa"))
     )
-    parts = [row_checks, copies, redelivered, sku_checks, stock_copies, stock_checks, no_msa]
+    parts = [line_checks, sku_checks, stock_copies, stock_checks, no_msa]
     rows = [_unpivot(p, "check", "violations") for p in parts]
     return reduce(DataFrame.unionByName, rows).select("check", F.col("violations").cast("long"))
 
@@ -138,11 +141,8 @@ def duplicate_line_report(spark: SparkSession, source) -> DataFrame:
     """
     lines = tables(spark, source).txn_lines.where(F.col("saledate").isNotNull())
     others = [c for c in TXN_COLUMNS if c not in LINE_KEY and c != "loaded_at"]
-    # Most keys are delivered once: find the repeated keys on the key columns
-    # alone, then look at the full rows of those keys only.
-    repeated = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*LINE_KEY)
-    lines = lines.join(repeated, LINE_KEY, "left_semi")
-    per_load = lines.groupBy(*LINE_KEY, "loaded_at").agg(
+    # Dealt out by line key once, the lines need no further exchange for either grouping.
+    per_load = lines.repartition(*LINE_KEY).groupBy(*LINE_KEY, "loaded_at").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.min(c).alias(f"_min_{c}") for c in others],
         *[F.max(c).alias(f"_max_{c}") for c in others],

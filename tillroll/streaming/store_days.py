@@ -1,10 +1,8 @@
 """Per store-day purchase revenue and return alerts from a stream of lines.
 
 Lines count only when they load before midnight starting sale date + 4
-days; later lines are dropped and counted.  Because lines arrive in load
-order, an accepted line is never older than the event-time watermark of
-four days on the sale date, so the watermark only retires state of closed
-days and never drops an accepted line.
+days; later lines are dropped and counted.  Only a line's own load time
+decides, so a line with a future date changes no other day.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from tillroll.functions.codes import is_purchase, is_return
 from tillroll.streaming.lines import accepted_on_time, job_dir, read_batches, read_line_stream, run_to_completion, write_batch
 
 LATENESS_DAYS = 4
+OPEN_DAYS = -1  # stands for a batch id in the alert table: alerts of days that can still change
 
 DAY_UPDATES = T.StructType(
     [
@@ -122,10 +121,10 @@ def streaming_return_alerts(
     """Store-days whose returns reach ``share`` of purchases, from a stream of lines.
 
     Each micro-batch records the updated day totals.  A day is alerted once,
-    in the batch where it closes (no line loaded from then on is accepted),
-    so the alert table never repeats a day.  Returns the alerts as of the
-    whole stream read so far: closed days from the alert table and open days
-    evaluated on their current totals.
+    in the batch where it closes (no line loaded from then on is accepted).
+    When all that has arrived is read, days still open are alerted on their
+    current totals, in a part of the alert table that each run replaces.
+    Returns the alert table.
     """
     root = job_dir(spark, "return_alerts_stream", source, target)
     updates_dir = os.path.join(root, "updates")
@@ -144,6 +143,12 @@ def streaming_return_alerts(
     )
     values = ["purchase_amt", "return_amt", "return_lines"]
 
+    def fresh_alerts(totals: DataFrame, before: int | None = None) -> DataFrame:
+        """Alerts of days that no earlier batch has closed."""
+        done = read_batches(spark, alerts_dir, ALERTS, before).where(F.col("batch_id") != OPEN_DAYS).select("store", "saledate")
+        found = _alerting(totals, min_lines, share).select("store", F.to_date("day_ts").alias("saledate"), *values)
+        return found.join(done, ["store", "saledate"], "left_anti")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates_dir, batch_id)
         totals = _latest(read_batches(spark, updates_dir, RETURN_UPDATES).where(F.col("batch_id") <= batch_id), ["store", "day_ts"], [*values, "loaded_at"])
@@ -151,17 +156,12 @@ def streaming_return_alerts(
         if horizon is None:
             return
         closed = totals.where(F.col("day_ts") <= F.lit(horizon) - F.expr(f"INTERVAL {lateness_days} DAYS"))
-        done = read_batches(spark, alerts_dir, ALERTS, before=batch_id).select("store", "saledate")
-        fresh = (
-            _alerting(closed, min_lines, share)
-            .select("store", F.to_date("day_ts").alias("saledate"), *values)
-            .join(done, ["store", "saledate"], "left_anti")
-        )
-        write_batch(fresh, alerts_dir, batch_id)
+        write_batch(fresh_alerts(closed, batch_id), alerts_dir, batch_id)
 
     run_to_completion(agg, process, os.path.join(root, "_checkpoint"), output_mode="update")
     totals = _latest(read_batches(spark, updates_dir, RETURN_UPDATES), ["store", "day_ts"], values)
-    return _alerting(totals, min_lines, share).select("store", F.to_date("day_ts").alias("saledate"), *values)
+    write_batch(fresh_alerts(totals), alerts_dir, OPEN_DAYS)
+    return read_batches(spark, alerts_dir, ALERTS).drop("batch_id")
 
 
 # The final tables the streams converge to, stated over the whole line table.
