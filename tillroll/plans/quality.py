@@ -136,44 +136,29 @@ def duplicate_line_report(spark: SparkSession, source) -> DataFrame:
     """Line keys delivered more than once, how often, and whether the copies disagree.
 
     Copies disagree when any column other than the load time differs, two
-    NULLs counting as equal.  Tested with minimum, maximum and non-NULL count
-    per column, which combine across partial aggregates without a distinct.
+    NULLs counting as equal.  Tested with the least and greatest 64-bit hash
+    of these columns, which keeps the aggregates small and free of sorts.
     """
     lines = tables(spark, source).txn_lines.where(F.col("saledate").isNotNull())
     others = [c for c in TXN_COLUMNS if c not in LINE_KEY and c != "loaded_at"]
+    # The hash passes over NULLs, so it also takes which columns are NULL.
+    content = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
     # Dealt out by line key once, the lines need no further exchange for either grouping.
-    per_load = lines.repartition(*LINE_KEY).groupBy(*LINE_KEY, "loaded_at").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.min(c).alias(f"_min_{c}") for c in others],
-        *[F.max(c).alias(f"_max_{c}") for c in others],
-        *[F.count(c).alias(f"_cnt_{c}") for c in others],
+    rows = lines.select(*LINE_KEY, "loaded_at", content.alias("_content")).repartition(*LINE_KEY)
+    per_load = rows.groupBy(*LINE_KEY, "loaded_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_content").alias("_least"), F.max("_content").alias("_greatest")
     )
-    per_key = (
+    return (
         per_load.groupBy(*LINE_KEY)
         .agg(
             F.sum("_n").alias("copies"),
             F.count(F.lit(1)).alias("loads"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            *[F.min(f"_min_{c}").alias(f"_min_{c}") for c in others],
-            *[F.max(f"_max_{c}").alias(f"_max_{c}") for c in others],
-            *[F.sum(f"_cnt_{c}").alias(f"_cnt_{c}") for c in others],
+            (F.min("_least") != F.max("_greatest")).alias("conflicting"),
         )
         .where(F.col("copies") > 1)
     )
-    differs = [
-        ((F.col(f"_cnt_{c}") > 0) & (F.col(f"_cnt_{c}") < F.col("copies"))) | (F.col(f"_min_{c}") != F.col(f"_max_{c}"))
-        for c in others
-    ]
-    conflicting = F.coalesce(reduce(lambda a, b: a | b, differs), F.lit(False))
-    return per_key.select(
-        *LINE_KEY,
-        F.col("copies").cast("long").alias("copies"),
-        "loads",
-        "first_loaded_at",
-        "last_loaded_at",
-        conflicting.alias("conflicting"),
-    )
 
 
 DUPLICATE_LINE_REPORT_SQL = """
