@@ -177,9 +177,41 @@ def _entries(packs: list[tuple]) -> pa.RecordBatch:
 _NONE = np.empty(0, np.uint64)
 
 
-def _settled(row: tuple[int, int], parts: int, removed: np.ndarray, open_: np.ndarray) -> tuple:
+def _settled(row: tuple[int, int], parts: int, removed: bytes, open_: bytes) -> tuple:
     """A row that is already settled: it passes the index unchanged, in one of the parts below 0."""
-    return -1 - row[0] % parts, np.array([row[0]]), np.array([row[1]]), np.empty(0, "<u4"), removed.astype("<u4"), open_.astype("<u4"), _NONE
+    packed = np.frombuffer(removed, "<u4"), np.frombuffer(open_, "<u4")
+    return -1 - row[0] % parts, np.array([row[0]]), np.array([row[1]]), np.empty(0, "<u4"), *packed, _NONE
+
+
+def _by_row(row: np.ndarray, place: np.ndarray, removed: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """(row, its removed places, its other places), packed as ranges.
+
+    Places that follow each other take one range, so a long repeat costs as
+    much as a short one.  All first places come before all lengths.
+    """
+    if not len(row):
+        return
+    order = np.lexsort((place, removed, row))
+    row, place, removed = row[order], place[order].astype(np.int64), removed[order]
+    first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (removed[1:] != removed[:-1]) | (place[1:] != place[:-1] + 1))))
+    length = np.diff(np.append(first, len(row))).astype("<u4")
+    row, place, removed = row[first], place[first].astype("<u4"), removed[first]
+    start = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
+    middle = start + np.add.reduceat((~removed).astype(np.int64), start)
+    for a, b, c in zip(start.tolist(), middle.tolist(), [*start[1:].tolist(), len(row)]):
+        yield int(row[a]), place[b:c].tobytes() + length[b:c].tobytes(), place[a:b].tobytes() + length[a:b].tobytes()
+
+
+def _ranges(packed) -> tuple[np.ndarray, np.ndarray]:
+    """First places and lengths of all ranges in a list of packed ones."""
+    parts = [np.frombuffer(part, "<u4").reshape(2, -1) for part in packed or []]
+    first, length = np.concatenate([np.empty((2, 0), "<u4"), *parts], axis=1).astype(np.int64)
+    return first, length
+
+
+def _spread(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Every place of some ranges."""
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
 def _scan_batch(rows, parts, anchor, content, place, owner) -> Iterator[tuple]:
@@ -196,11 +228,8 @@ def _scan_batch(rows, parts, anchor, content, place, owner) -> Iterator[tuple]:
     sent = single | marker
     yield from _packs(rows, parts, anchor[sent], np.where(marker, 0, content)[sent].astype(content.dtype), place[position[sent]], owner[position[sent]])
     done = removed | ((first | equal) & several)
-    order = np.argsort(owner[position[done]], kind="stable")
-    own, where, gone = owner[position[done]][order], place[position[done]][order], removed[done][order]
-    for chunk in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
-        if len(chunk):
-            yield _settled(rows[own[chunk[0]]], parts, where[chunk][gone[chunk]], where[chunk][~gone[chunk]])
+    for own, gone, open_ in _by_row(owner[position[done]], place[position[done]], removed[done]):
+        yield _settled(rows[own], parts, gone, open_)
 
 
 def _index(entries: DataFrame) -> DataFrame:
@@ -223,29 +252,19 @@ def _index(entries: DataFrame) -> DataFrame:
         anchor, content, doc_id, position = levels.whole()
         removed, _, contents = judge(anchor, content, doc_id)
         told = removed | ((contents > 1) & (content != 0))
-        key, place, removed = np.concatenate(keys)[position[told]], np.concatenate(places)[position[told]], removed[told]
-        order = np.argsort(key, kind="stable")
-        key, place, removed = key[order], place[order], removed[order]
-        found = []
-        for chunk in np.split(np.arange(len(key)), np.flatnonzero(np.diff(key)) + 1):
-            if len(chunk):
-                found.append((key[chunk[0]], place[chunk][removed[chunk]].tobytes(), place[chunk][~removed[chunk]].tobytes()))
+        found = list(_by_row(np.concatenate(keys)[position[told]], np.concatenate(places)[position[told]], removed[told]))
         return pd.DataFrame(found, columns=["row_key", "removed", "open"]).astype({"row_key": "int64"})
 
     merged = entries.groupBy("part").applyInPandas(merge, "row_key long, removed binary, open binary")
     return merged.groupBy("row_key").agg(F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open"))
 
 
-def _places(packed) -> np.ndarray:
-    return np.frombuffer(b"".join(packed or []), "<u4").astype(np.int64)
-
-
-def removed_bytes(text: str, starts: np.ndarray) -> np.ndarray:
-    """Mask of the bytes covered by runs that start at ``starts``."""
-    size = len(text.encode("utf-8", "surrogatepass"))
-    depth = np.zeros(size + 1, dtype=np.int32)
-    np.add.at(depth, starts, 1)
-    np.add.at(depth, starts + LENGTH, -1)
+def removed_bytes(text: str, removed) -> np.ndarray:
+    """Mask of the bytes covered by the runs whose starts ``removed`` packs."""
+    first, length = _ranges(removed)
+    depth = np.zeros(len(text.encode("utf-8", "surrogatepass")) + 1, dtype=np.int32)
+    np.add.at(depth, first, 1)
+    np.add.at(depth, first + length - 1 + LENGTH, -1)
     return np.cumsum(depth[:-1]) > 0
 
 
@@ -254,8 +273,8 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
     ``text`` is compressed; ``_plain`` restores it.  ``rest`` holds the other columns.
 
-    ``removed`` packs the starts, in bytes of the UTF-8 text, as little-endian
-    32-bit numbers; ``removed_bytes`` turns them into a mask.  Documents that
+    ``removed`` packs the starts, in bytes of the UTF-8 text, as ranges;
+    ``removed_bytes`` turns them into a mask.  Documents that
     share an id do not count against each other, and a row without an id
     neither loses bytes nor counts against others.
     """
@@ -286,8 +305,7 @@ def _whole_segments(text: str, removed: np.ndarray) -> np.ndarray:
     """Starts of all runs of the segments that begin at ``removed``."""
     _, _, first, count = segments(text)
     taken = np.isin(first, removed)
-    first, count = first[taken], count[taken]
-    return np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum()) if len(first) else first
+    return _spread(first[taken], count[taken])
 
 
 def _open_runs(text: str, removed: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -327,9 +345,10 @@ def _in_batches(batches, parts: int, keys_of, settled_of=None) -> Iterator[pa.Re
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns[:5]] + [[None] * len(batch)] * max(0, 5 - batch.num_columns)
         for key, doc_id, text, removed, open_ in zip(*columns):
-            text, removed, open_ = _plain(text), _places(removed), _places(open_)
+            text, removed, open_ = _plain(text), _spread(*_ranges(removed)), _spread(*_ranges(open_))
             if settled_of and len(removed):
-                yield _entries([_settled((key, doc_id), parts, settled_of(text, removed), _NONE)])
+                starts = settled_of(text, removed)
+                yield _entries([_settled((key, doc_id), parts, gone, kept) for _, gone, kept in _by_row(np.zeros_like(starts), starts, starts >= 0)])
             rows.append((key, doc_id))
             found.append(keys_of(text, removed, open_))
             size += len(text)
@@ -355,7 +374,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text, starts in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
                 text = _plain(text)
                 data = text.encode("utf-8", "surrogatepass")
-                gone = removed_bytes(text, _places(starts))
+                gone = removed_bytes(text, starts)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 found.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
             numbers = list(zip(*found)) or [()] * 4
@@ -379,7 +398,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             texts = []
             for packed, starts in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
                 text = _plain(packed)
-                left = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)[~removed_bytes(text, _places(starts))]
+                left = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)[~removed_bytes(text, starts)]
                 texts.append(left.tobytes().decode("utf-8", "ignore"))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), batch["rest"]], ["doc_id", "text", "rest"])
 
