@@ -52,18 +52,43 @@ def test_many_batches_in_load_order_match_sql(spark, landing, fn, sql):
     assert_same(fn(spark, landing, target=target, max_files_per_trigger=8), sf, sql)
 
 
-def test_snapshots_of_month_partials_match_sql(spark, landing):
+@pytest.mark.parametrize("published", [False, True])
+def test_batch_stopped_around_publishing_is_counted_once(spark, landing, monkeypatch, published):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     target = _fresh()
-    # Small triggers and a snapshot after every two batches: the first run
-    # writes a snapshot, the rerun reads from it.
-    first = store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=4, snapshot_every=2)
-    assert_same(first, sf, STORE_MONTH_ACTIVITY_SQL)
-    assert os.path.isdir(os.path.join(target, "months_snapshots"))
-    again = store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=4, snapshot_every=2)
+    publish, calls = store_months.publish_months, []
+
+    def stop_third_batch(rows, path):
+        calls.append(path)
+        if len(calls) < 3 or published:
+            publish(rows, path)
+        if len(calls) == 3:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(store_months, "publish_months", stop_third_batch)
+    with pytest.raises(Exception, match="stopped for the test"):
+        store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=12)
+    monkeypatch.undo()
+    again = store_months.incremental_store_month_activity(spark, landing, target=target, max_files_per_trigger=12)
     assert_same(again, sf, STORE_MONTH_ACTIVITY_SQL)
 
 
+def test_late_line_rewrites_only_its_month(spark):
+    folder, target = os.path.join(_fresh(), "landing"), _fresh()
+    lines = spark.read.schema(TXN_LINES).parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "txn_lines.parquet"))
+
+    def deliver(part, name):
+        part.coalesce(1).write.parquet(os.path.join(folder, name))
+        store_months.incremental_store_month_activity(spark, folder, target=target)
+        files = [os.path.join(d, f) for d, _, fs in os.walk(os.path.join(target, "months")) for f in fs if f.startswith("part-")]
+        return set(files)
+
+    before = deliver(lines, "load=1")
+    after = deliver(lines.where("saledate = DATE'2004-11-05'").limit(1), "load=2")
+    changed = before ^ after
+    assert changed and all(os.path.join("yr=2004", "mth=11") in path for path in changed)
+
+
 def test_alert_table_holds_each_alert_once(spark, landing):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     target = _fresh()

@@ -31,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of written tables or stream state changes, so
 # that a new layout never reads state written by an older one.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def default_target(spark: SparkSession, table: str, source) -> str:

@@ -78,62 +78,6 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return df
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    fs, p = _fs(spark, root)
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
-def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
-    """The highest batch id covered by a committed snapshot (one whose _SUCCESS marker exists)."""
-    if not path_exists(spark, snapshots):
-        return None
-    fs, p = _fs(spark, snapshots)
-    covered = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and path_exists(spark, os.path.join(snapshots, name, "_SUCCESS")):
-            covered.append(int(name.split("=", 1)[1]))
-    return max(covered) if covered else None
-
-
-def read_folded(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    fold: Callable[[DataFrame], DataFrame],
-    every: int = 64,
-) -> DataFrame:
-    """Batch partials under ``root``, read from the latest snapshot plus the batches after it.
-
-    ``fold`` merges partials into partials of the same schema (sums, OR-ed
-    masks, distinct rows).  When more than ``every`` batches have arrived
-    since the last snapshot, the partials are folded once more and written
-    as a new snapshot beside ``root``, so a long-running stream reads a
-    bounded number of batch folders.  Batch folders are left in place.
-    """
-    snapshots = root.rstrip("/") + "_snapshots"
-    upto = _latest_snapshot(spark, snapshots)
-    batches = read_batches(spark, root, schema).drop("batch_id")
-    if upto is not None:
-        snap = spark.read.schema(schema).parquet(os.path.join(snapshots, f"upto={upto}"))
-        batches = read_batches(spark, root, schema).where(F.col("batch_id") > upto).drop("batch_id").unionByName(snap)
-    newer = [i for i in _batch_ids(spark, root) if upto is None or i > upto]
-    if len(newer) > every:
-        target = os.path.join(snapshots, f"upto={max(newer)}")
-        fold(batches).write.mode("overwrite").parquet(target)
-        return spark.read.schema(schema).parquet(target).unionByName(
-            read_batches(spark, root, schema).where(F.col("batch_id") > max(newer)).drop("batch_id")
-        )
-    return batches
-
-
 def accepted_on_time(lateness_days: int) -> "F.Column":
     """A line is accepted when it loaded before midnight starting saledate + ``lateness_days`` days."""
     return F.col("saledate").isNotNull() & (F.col("loaded_at") < F.to_timestamp(F.date_add("saledate", lateness_days)))

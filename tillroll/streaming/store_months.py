@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.codes import is_purchase, is_return
-from tillroll.streaming.lines import job_dir, read_folded, read_line_stream, run_to_completion, write_batch
-
-MONTH_PARTS = T.StructType(
-    [
-        T.StructField("store", T.LongType()),
-        T.StructField("yr", T.IntegerType()),
-        T.StructField("mth", T.IntegerType()),
-        T.StructField("p_mask", T.LongType()),
-        T.StructField("r_mask", T.LongType()),
-        T.StructField("a_mask", T.LongType()),
-        T.StructField("purchase_lines", T.LongType()),
-        T.StructField("purchase_revenue", T.DecimalType(22, 2)),
-        T.StructField("purchase_units", T.LongType()),
-        T.StructField("return_units", T.LongType()),
-    ]
+from tillroll.sources.storage import write_table
+from tillroll.streaming.lines import job_dir, path_exists, read_batches, read_line_stream, run_to_completion, write_batch
+
+MONTH = ["store", "yr", "mth"]
+MEASURES = [
+    "purchase_days",
+    "return_days",
+    "any_days",
+    "purchase_lines",
+    "purchase_revenue",
+    "purchase_units",
+    "return_units",
+    "returned_skus",
+]
+
+# The stored roll-up: its measures, and the day bitmasks that later lines are merged into.
+MONTHS = "store long, yr int, mth int, p_mask long, r_mask long, a_mask long, " + ", ".join(
+    f"{name} {'decimal(22,2)' if name == 'purchase_revenue' else 'long'}" for name in MEASURES
 )
 
 RETURNED_PARTS = T.StructType(
@@ -59,58 +62,70 @@ def month_partials(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_month_partials(months: DataFrame) -> DataFrame:
-    """Month partials merged into one partial per store-month, in the same layout."""
-    return months.groupBy("store", "yr", "mth").agg(
-        F.bit_or("p_mask").alias("p_mask"),
-        F.bit_or("r_mask").alias("r_mask"),
-        F.bit_or("a_mask").alias("a_mask"),
-        F.sum("purchase_lines").cast("long").alias("purchase_lines"),
+def merge_months(months: DataFrame) -> DataFrame:
+    """Rows of the stored roll-up, from any number of partial rows per store-month."""
+    zero = F.lit(0).cast("long")
+    merged = months.groupBy(*MONTH).agg(
+        *[F.bit_or(mask).alias(mask) for mask in ("p_mask", "r_mask", "a_mask")],
         F.sum("purchase_revenue").cast("decimal(22,2)").alias("purchase_revenue"),
-        F.sum("purchase_units").cast("long").alias("purchase_units"),
-        F.sum("return_units").cast("long").alias("return_units"),
+        *[
+            F.coalesce(F.sum(name), zero).alias(name)
+            for name in ("purchase_lines", "purchase_units", "return_units", "returned_skus")
+        ],
     )
+    days = {"purchase_days": "p_mask", "return_days": "r_mask", "any_days": "a_mask"}
+    return merged.withColumns({name: F.bit_count(mask).cast("long") for name, mask in days.items()})
 
 
-def fold_month_partials(months: DataFrame, returned: DataFrame) -> DataFrame:
-    """Combine batch partials into the roll-up; returned skus are counted once across batches."""
-    skus = returned.select("store", "yr", "mth", "sku").distinct().groupBy("store", "yr", "mth").agg(F.count(F.lit(1)).alias("returned_skus"))
-    folded = months.groupBy("store", "yr", "mth").agg(
-        F.bit_count(F.bit_or("p_mask")).cast("long").alias("purchase_days"),
-        F.bit_count(F.bit_or("r_mask")).cast("long").alias("return_days"),
-        F.bit_count(F.bit_or("a_mask")).cast("long").alias("any_days"),
-        F.sum("purchase_lines").cast("long").alias("purchase_lines"),
-        F.sum("purchase_revenue").cast("decimal(22,2)").alias("purchase_revenue"),
-        F.sum("purchase_units").cast("long").alias("purchase_units"),
-        F.sum("return_units").cast("long").alias("return_units"),
-    )
-    return folded.join(skus, ["store", "yr", "mth"], "left").withColumn(
-        "returned_skus", F.coalesce("returned_skus", F.lit(0)).cast("long")
-    )
+def _month_number():
+    return F.col("yr") * 12 + F.col("mth")
+
+
+def _new_returned_skus(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Returned skus per store-month that no earlier batch has seen."""
+    returned = batch.where(is_return() & F.col("saledate").isNotNull() & F.col("sku").isNotNull())
+    pairs = returned.select("store", F.year("saledate").alias("yr"), F.month("saledate").alias("mth"), "sku").distinct()
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*MONTH, "sku")]
+    return pairs.alias("new").join(earlier.alias("old"), same, "left_anti")
+
+
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MONTHS).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], MONTHS)
+
+
+def publish_months(rows: DataFrame, path: str) -> None:
+    """Replace the months of ``rows`` in the roll-up table; other months keep their files."""
+    writer = rows.repartition("yr", "mth").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("yr", "mth").parquet(path)
 
 
 def incremental_store_month_activity(
-    spark: SparkSession, source, target: str | None = None, max_files_per_trigger: int | None = None, snapshot_every: int = 64
+    spark: SparkSession, source, target: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the store-month roll-up current from lines read as a stream; returns the roll-up so far.
+    """Keep the store-month roll-up table current from lines read as a stream; returns the table.
 
-    Each micro-batch writes its own partial sums; the roll-up folds them, so a
-    late line updates the month of its sale date whenever it arrives.  Once
-    ``snapshot_every`` batches have piled up, their partials are merged into a
-    snapshot that later reads start from.
+    A micro-batch rewrites only the months its lines were sold in, however
+    late they arrive.  Its new rows are staged before they are published: a
+    batch that runs again after a stop publishes what it had staged, and
+    counts no line twice.
     """
     root = job_dir(spark, "store_month_activity_stream", source, target)
-    months_dir = os.path.join(root, "months")
-    returned_dir = os.path.join(root, "returned")
+    table, parts, staged, returned = (os.path.join(root, name) for name in ("months", "parts", "staged", "returned"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(month_partials(batch), months_dir, batch_id)
-        returned = batch.where(is_return() & F.col("saledate").isNotNull()).select(
-            "store", F.year("saledate").alias("yr"), F.month("saledate").alias("mth"), "sku"
-        )
-        write_batch(returned.distinct(), returned_dir, batch_id)
+        rows = os.path.join(staged, f"batch_id={batch_id}")
+        if not path_exists(spark, os.path.join(rows, "_SUCCESS")):
+            write_batch(month_partials(batch), parts, batch_id)
+            own = spark.read.parquet(os.path.join(parts, f"batch_id={batch_id}"))
+            months = [r[0] for r in own.select(_month_number()).distinct().collect()]
+            earlier = read_batches(spark, returned, RETURNED_PARTS, before=batch_id).where(_month_number().isin(months))
+            write_batch(_new_returned_skus(batch, earlier), returned, batch_id, partition_by=["yr", "mth"])
+            new = read_batches(spark, returned, RETURNED_PARTS).where(F.col("batch_id") == batch_id)
+            skus = new.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("returned_skus"))
+            current = read_months(spark, table).where(_month_number().isin(months))
+            both = current.unionByName(own, allowMissingColumns=True).unionByName(skus, allowMissingColumns=True)
+            write_table(merge_months(both), rows)
+        publish_months(read_months(spark, rows), table)
 
     run_to_completion(read_line_stream(spark, source, max_files_per_trigger), process, os.path.join(root, "_checkpoint"))
-    months = read_folded(spark, months_dir, MONTH_PARTS, merge_month_partials, snapshot_every)
-    returned = read_folded(spark, returned_dir, RETURNED_PARTS, lambda df: df.distinct(), snapshot_every)
-    return fold_month_partials(months, returned)
+    return read_months(spark, table).select(*MONTH, *MEASURES)
