@@ -38,7 +38,7 @@ from tillroll.llm.workers import with_package
 LENGTH = 50
 CONTENT_BYTES = 6
 ANCHOR = 24
-INDEX_PART_BYTES = 48_000_000
+INDEX_PART_BYTES = 36_000_000
 BATCH_BYTES = 6_000_000
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -125,17 +125,17 @@ class Levels:
 
 
 def judge(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Over sorted entries: which have an earlier owner, which start a content, and how many contents their anchor has.
+    """Over sorted entries: which have an earlier owner, which start a content, and whose anchor has several contents.
 
     Content 0 stands for several contents at once and never matches.
     """
     new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     new_content = new_anchor | np.concatenate(([True], content[1:] != content[:-1]))
-    group = np.cumsum(new_content) - 1
-    owner = doc_id[np.flatnonzero(new_content)][group]
-    family = np.cumsum(new_anchor) - 1
-    contents = np.bincount(family, new_content + 2 * (content == 0))[family]
-    return (owner < doc_id) & (content != 0), new_content, contents
+    start = np.flatnonzero(new_content)
+    removed = (np.repeat(doc_id[start], np.diff(np.append(start, len(doc_id)))) < doc_id) & (content != 0)
+    start = np.flatnonzero(new_anchor)
+    contents = np.add.reduceat(new_content + 2 * (content == 0).astype(np.int32), start)
+    return removed, new_content, np.repeat(contents > 1, np.diff(np.append(start, len(doc_id))))
 
 
 def _packs(rows: list[tuple[int, int]], parts: int, anchor, content, place, owner) -> Iterator[tuple]:
@@ -145,13 +145,24 @@ def _packs(rows: list[tuple[int, int]], parts: int, anchor, content, place, owne
     """
     keys, ids = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64)
     part = (mix(anchor) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((owner, part))
+    order = np.lexsort((place, owner, part))
     part, owner = part[order], owner[order]
     for chunk in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
         if len(chunk):
             own, count = np.unique(owner[chunk], return_counts=True)
             take = order[chunk]
-            yield int(part[chunk[0]]), keys[own], ids[own], count.astype("<u4"), anchor[take].astype("<u4"), _narrow(content[take]), place[take].astype("<u4")
+            yield int(part[chunk[0]]), keys[own], ids[own], count.astype("<u4"), anchor[take].astype("<u4"), _narrow(content[take]), _steps(place[take])
+
+
+def _steps(places: np.ndarray) -> np.ndarray:
+    """Differences of 32-bit places, their low bytes first and their high ones, mostly zero, last."""
+    steps = np.diff(places.astype("<u4"), prepend=np.uint32(0)).astype("<u4")
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T)
+
+
+def _from_steps(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
 
 
 def _narrow(content: np.ndarray) -> np.ndarray:
@@ -220,9 +231,8 @@ def _scan_batch(rows, parts, anchor, content, place, owner) -> Iterator[tuple]:
     level = Levels()
     level.add(anchor, content, ids[owner], np.arange(len(anchor)))
     anchor, content, doc_id, position = level.whole()
-    removed, first, contents = judge(anchor, content, doc_id)
+    removed, first, several = judge(anchor, content, doc_id)
     equal = ~first & ~removed  # rows of one id, or repeated rows
-    several = contents > 1
     single = (first | equal) & ~several
     marker = np.concatenate(([True], anchor[1:] != anchor[:-1])) & several
     sent = single | marker
@@ -239,20 +249,22 @@ def _index(entries: DataFrame) -> DataFrame:
         if packs["part"].iloc[0] < 0:
             keys = [int(np.frombuffer(k, np.int64)[0]) for k in packs["row_key"]]
             return pd.DataFrame({"row_key": keys, "removed": packs["anchor"], "open": packs["content"]})
-        levels, keys, places, at = Levels(), [], [], 0
+        levels, keys, owners, places, at, rows = Levels(), [], [], [], 0, 0
         for pack in packs.itertuples(index=False):
             count = np.frombuffer(pack.count, "<u4")
             anchor = np.frombuffer(pack.anchor, "<u4")
             content = _widen(pack.content, len(anchor))
-            keys.append(np.repeat(np.frombuffer(pack.row_key, np.int64), count))
-            places.append(np.frombuffer(pack.place, "<u4"))
+            keys.append(np.frombuffer(pack.row_key, np.int64))
+            owners.append(np.repeat(np.arange(rows, rows + len(count), dtype=np.uint32), count))
+            places.append(_from_steps(pack.place))
             doc_id = np.repeat(np.frombuffer(pack.doc_id, np.int64), count)
-            levels.add(anchor, content, doc_id, np.arange(at, at + len(anchor)))
-            at += len(anchor)
+            levels.add(anchor, content, doc_id, np.arange(at, at + len(anchor), dtype=np.uint32))
+            at, rows = at + len(anchor), rows + len(count)
         anchor, content, doc_id, position = levels.whole()
-        removed, _, contents = judge(anchor, content, doc_id)
-        told = removed | ((contents > 1) & (content != 0))
-        found = list(_by_row(np.concatenate(keys)[position[told]], np.concatenate(places)[position[told]], removed[told]))
+        removed, _, several = judge(anchor, content, doc_id)
+        told = removed | (several & (content != 0))
+        position = position[told]
+        found = list(_by_row(np.concatenate(keys)[np.concatenate(owners)[position]], np.concatenate(places)[position], removed[told]))
         return pd.DataFrame(found, columns=["row_key", "removed", "open"]).astype({"row_key": "int64"})
 
     merged = entries.groupBy("part").applyInPandas(merge, "row_key long, removed binary, open binary")
