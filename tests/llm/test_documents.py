@@ -6,7 +6,9 @@ All texts, insults included, are invented for these tests.
 import hashlib
 import os
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,14 +121,28 @@ def test_fingerprints_follow_the_next_document(spark):
     assert found[7].fingerprint == found[8].fingerprint and found[7].near_next == 1
 
 
+def test_fingerprints_draw_on_the_whole_text():
+    line = "all rights reserved. "
+    one, other = (line * 1300 + words(i, 1500) for i in (1, 2))  # three quarters alike
+    assert 0.4 < fingerprints.likeness(*map(fingerprints.order_minhash, (one, other))) < 0.85
+    data = np.frombuffer((line * 90 + words(3, 900)).encode(), np.uint8)
+    seen, expected = Counter(), []
+    for at in range(len(data) - 7):
+        run = data[at : at + 8].tobytes()
+        expected.append((run, seen[run]))
+        seen[run] += 1
+    numbered = fingerprints.numbered_runs(data)
+    assert len(set(numbered.tolist())) == len(set(zip(expected, numbered.tolist()))) == len(data) - 7
+    ranks = (numbered >> np.uint64(32)).astype(np.uint32).view(np.int32) * fingerprints._FACTORS + fingerprints._SHIFTS
+    assert (fingerprints.least_runs(numbered) == np.sort(np.argsort(ranks, axis=1)[:, :2], axis=1)).all()
+
+
 def test_nearest_vectors_find_true_neighbours(spark):
     rows = spark.range(3000).select("id", F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.xxhash64("id", i) / 2.0**63).alias("v"))
     odd = spark.createDataFrame([(5000, [0.0] * 8), (5001, None), (5002, [float("nan")] + [1.0] * 7), (None, [1.0] * 8)], "id long, v array<double>")
     vectors = nearest_vectors.usable(rows.unionByName(odd), "id", "v")
     assert vectors.count() == 3000
     found = nearest_vectors.nearest(vectors, vectors.where("id % 50 = 0")).toPandas()
-    import numpy as np
-
     matrix = np.stack(vectors.orderBy("id").toPandas()["vector"])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     hits = 0

@@ -1,13 +1,10 @@
 """Document fingerprints that follow edit distance: Order MinHash.
 
 Every run of eight bytes of a text is numbered by its occurrence.  For each of
-64 hash orders the two smallest numbered runs are selected, put back in text
-order and hashed together.  Two texts agree on such a signature when they
+64 hash orders the two smallest numbered runs of the whole text are selected,
+put back in text order and hashed together.  Two texts agree on such a signature when they
 share the runs and keep their order, so moving a passage lowers the likeness
 as deleting it does.
-
-The smallest runs are drawn from a pool: the 192 runs of the text with the
-least hash, taken by the same rule in every text.
 """
 
 from __future__ import annotations
@@ -24,11 +21,51 @@ from tillroll.llm.text_hashing import mix
 from tillroll.llm.workers import with_package
 
 RUN = 8
-POOL = 192
 ORDERS = 64
 CHOSEN = 2
+BLOCK_RUNS = 2048
 BLOCK_CHARS = 8_000_000
-_SEEDS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))[:, None]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+# An order ranks 32-bit names by ``name * factor + shift``, which maps no two names to one rank.
+_FACTORS, _SHIFTS = mix(np.arange(1, 2 * ORDERS + 1, dtype=np.uint64)).astype(np.uint32).view(np.int32).reshape(2, ORDERS, 1)
+_FACTORS = _FACTORS | np.int32(1)
+_LAST = np.iinfo(np.int32).max
+
+
+def numbered_runs(data: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``RUN`` bytes and of how often it came before, in text order."""
+    count = len(data) - RUN + 1
+    runs = mix(np.ndarray(count, "<u8", data, strides=(1,)) + np.uint64(1))
+    # Sorted by their leading bits and, in the bits below, their place.
+    bits = np.uint64(count.bit_length())
+    ranked = np.sort((runs >> bits << bits) | np.arange(count, dtype=np.uint64))
+    again = np.flatnonzero((ranked[1:] ^ ranked[:-1]) >> bits == 0) + 1
+    if len(again):
+        steps = np.arange(len(again))
+        second = np.concatenate(([True], again[1:] != again[:-1] + 1))
+        before = steps - np.maximum.accumulate(np.where(second, steps, 0)) + 1
+        place = (ranked[again] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        runs[place] = mix(runs[place] + before.astype(np.uint64) * _STEP)
+    return runs
+
+
+def least_runs(numbered: np.ndarray) -> np.ndarray:
+    """Places of the ``CHOSEN`` least runs of each order, one row per order, in text order."""
+    names = (numbered >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    count = min(CHOSEN, len(names))
+    orders = np.arange(ORDERS)
+    ranks, places = np.empty((ORDERS, 0), np.int32), np.empty((ORDERS, 0), np.int64)
+    for start in range(0, len(names), BLOCK_RUNS):
+        block = names[start : start + BLOCK_RUNS] * _FACTORS
+        block += _SHIFTS
+        for _ in range(min(CHOSEN, block.shape[1])):
+            least = block.argmin(axis=1)
+            ranks = np.column_stack((ranks, block[orders, least]))
+            places = np.column_stack((places, start + least))
+            block[orders, least] = _LAST
+        best = np.argsort(ranks, axis=1, kind="stable")[:, :count]
+        ranks, places = np.take_along_axis(ranks, best, axis=1), np.take_along_axis(places, best, axis=1)
+    return np.sort(places, axis=1)
 
 
 def order_minhash(text: str) -> np.ndarray:
@@ -36,22 +73,10 @@ def order_minhash(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
     if len(data) < RUN:
         data = np.concatenate((data, np.zeros(RUN - len(data), np.uint8)))
-    runs = mix(np.lib.stride_tricks.sliding_window_view(data, RUN).copy().view("<u8").ravel() + np.uint64(1))
-    least = np.partition(runs, POOL)[POOL] if len(runs) > POOL else np.uint64(2**64 - 1)
-    pool = runs[runs <= least]
-    order = np.argsort(pool, kind="stable")
-    ranked = pool[order]
-    first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    occurrence = np.arange(len(ranked)) - np.flatnonzero(first)[np.cumsum(first) - 1]
-    few = occurrence < POOL
-    order, numbered = order[few], mix(ranked[few] + occurrence[few].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    keys = mix(numbered[None, :] ^ _SEEDS)
-    count = min(CHOSEN, keys.shape[1])
-    chosen = np.argpartition(keys, count - 1, axis=1)[:, :count]
-    chosen = np.take_along_axis(chosen, np.argsort(order[chosen], axis=1), axis=1)
+    numbered = numbered_runs(data)
     signature = np.zeros(ORDERS, dtype=np.uint64)
-    for i in range(count):
-        signature = mix(signature * np.uint64(31) + numbered[chosen[:, i]])
+    for chosen in least_runs(numbered).T:
+        signature = mix(signature * np.uint64(31) + numbered[chosen])
     return (signature >> np.uint64(48)).astype(">u2")
 
 
