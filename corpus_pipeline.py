@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.llm import language_id, mixing, near_duplicates, packing, repeated_passages
 from tillroll.sources.storage import shared_dir
 
+NEAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents teach; texts without letters go."""
@@ -22,8 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and of rows that share an id."""
-    kept = near_duplicates.near_duplicate_components(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    """One document of each group of near copies (at least ``NEAR_PERCENT`` alike), and of rows that share an id."""
+    kept = near_duplicates.near_duplicate_components(docs, NEAR_PERCENT).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
 

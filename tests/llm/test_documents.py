@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import fingerprints, language_id, mixing, near_duplicates, nearest_vectors, packing, page_text, quality, repeated_passages, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, size int"
@@ -94,6 +95,13 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_corpus_drops_copies_of_four_fifths(spark):
+    base = words(1, 104).split()
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(base[:94]) + " " + words(5, 10))], "doc_id long, text string")  # 82% alike
+    assert near_duplicates.near_duplicate_components(docs).where("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     seen, expected = set(), {}
     for doc_id, text in sorted({(i, t or "") for i, t, *_ in rows if i is not None}):

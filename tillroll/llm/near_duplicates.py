@@ -2,9 +2,8 @@
 
 A document is the set of its distinct five-word shingles.  Documents with
 equal sets count as one from the start.  Each set keeps its 16 least hashes.
-Two sets as similar as asked share at least five of these (but for about one
-pair in ten million), so it is enough to look each set up under its rarest
-retained values: passages that very many documents share are hardly ever
+Two sets as similar as asked share several of these (at 85%, five; at 80%,
+four), so it is enough to look each set up under its rarest retained values: passages that very many documents share are hardly ever
 among them, and need no cut-off.
 
 Sets that meet in the list of a value are compared in blocks.  The overlap of
@@ -15,6 +14,7 @@ A block reports one link per document it connects, not one per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from tillroll.sources.storage import ensure_checkpoint_dir
 SHINGLE = 5
 SIMILAR_PERCENT = 85
 RETAINED = 16
-SHARED = 5
+MISSED = 2.5e-7
 BLOCK_SETS = 1024
 BUNDLED_SETS = 256
 COMPARED = 64
@@ -69,16 +69,31 @@ def sketch(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(summarise, "doc_id long, n_shingles long, set_id long, retained array<long>")
 
 
-def meeting_places(sets: DataFrame) -> DataFrame:
+def shared_values(percent: int) -> int:
+    """How many retained values two sets of that similarity share, but for a part ``MISSED`` of such pairs.
+
+    They share fewest when one set holds the other: then each value that the
+    larger one retains is shared with a chance of ``percent``.
+    """
+    share, below = percent / 100, 0.0
+    for count in range(RETAINED + 1):
+        below += comb(RETAINED, count) * share**count * (1 - share) ** (RETAINED - count)
+        if below > MISSED:
+            break
+    return max(1, count)
+
+
+def meeting_places(sets: DataFrame, least: int) -> DataFrame:
     """(value, set_id, doc_id): each set under the rarest of its retained values, where others are too.
 
     Of ``c`` values that other sets retain as well, the ``c - s + 1`` rarest
-    are enough to meet every set that shares ``s`` of them.  Values under which
+    are enough to meet every set that shares ``s`` of them: ``least``, or its
+    part for a set that retains fewer than ``RETAINED``.  Values under which
     the same sets meet are listed once.
     """
     single = sets.select("set_id", "doc_id", F.size("retained").alias("size"), F.explode("retained").alias("value"))
     counts = single.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    shared = F.greatest(F.lit(1), F.floor(F.col("size") * SHARED / RETAINED)).cast("int")
+    shared = F.greatest(F.lit(1), F.floor(F.col("size") * least / RETAINED)).cast("int")
     rarest = (
         single.join(counts, "value")
         .groupBy("set_id", "doc_id", "size")
@@ -143,7 +158,7 @@ def _connected(near: np.ndarray) -> Iterator[np.ndarray]:
         yield np.flatnonzero(group)
 
 
-def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs that connect the sets just as all pairs of at least the asked similarity would."""
     found = []
     sketches = [s[:COMPARED] for s in sets]
@@ -154,17 +169,17 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         full = [sets[i] for i in group]
         size = np.array([len(s) for s in full], dtype=np.float64)
         shared = _overlaps(full).astype(np.float64)
-        similar = 100 * shared >= SIMILAR_PERCENT * (np.add.outer(size, size) - shared)
+        similar = 100 * shared >= percent * (np.add.outer(size, size) - shared)
         np.fill_diagonal(similar, False)
         for members in _connected(similar):
             found += [(int(group[members[0]]), int(group[i])) for i in members[1:]]
     return found
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): links between set ids that connect all sets of at least the asked similarity."""
     bundles = int(sets.count() // BUNDLED_SETS) + 1
-    placed = in_blocks(meeting_places(sets), bundles)
+    placed = in_blocks(meeting_places(sets, shared_values(percent)), bundles)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
@@ -176,17 +191,17 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
                     unique[name] = values
             if len(unique) > 1:
                 names = list(unique)
-                edges += [(names[i], names[j]) for i, j in links_among(list(unique.values()))]
+                edges += [(names[i], names[j]) for i, j in links_among(list(unique.values()), percent)]
         return pd.DataFrame(edges, columns=["a", "b"]).astype("int64")
 
     return placed.join(texts, "doc_id").groupBy("bundle").applyInPandas(verify, "a long, b long").distinct()
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over links of at least
-    ``SIMILAR_PERCENT``; the document of that id is ``kept``.  Texts without
+    ``percent`` similarity; the document of that id is ``kept``.  Texts without
     words are linked with nothing.  A row without an id takes the component of
     documents with the same shingles; if there are none, it has none and is
     kept.
@@ -199,7 +214,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.min("retained").alias("retained"))
         .checkpoint()
     )
-    labels = connected_components(similar_sets(docs, sets), "a", "b")
+    labels = connected_components(similar_sets(docs, sets, percent), "a", "b")
     named = sets.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
