@@ -190,6 +190,22 @@ def test_classifiers_learn_and_score_every_row(spark):
     assert found[900] == found[901] == found[902] == "und"
 
 
+def test_long_texts_keep_their_language(spark):
+    random = np.random.default_rng(3)
+
+    def text(lang, count):
+        """Made-up words: most from one half of the alphabet, the others from all of it."""
+        letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+        half = letters[:13] if lang == "aa" else letters[13:]
+        return " ".join("".join(random.choice(half if random.random() < 0.7 else letters, 6)) for _ in range(count))
+
+    rows = [(i, text(lang, 100), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs, docs.selectExpr("doc_id", "lang label"))
+    long = [(lang, text(lang, 40_000)) for lang in ("aa", "bb")]
+    assert model.predict(np.stack([language_id.gram_presence(t) for _, t in long]))[0] == ["aa", "bb"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for df in (

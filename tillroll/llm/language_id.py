@@ -2,7 +2,9 @@
 
 The kernel of two texts is the number of character n-grams of one to four
 bytes that both contain (a blended spectrum of presences), divided by the
-geometric mean of their own counts.  Landmark texts span a Nyström
+geometric mean of their own counts.  A long text is cut into blocks, and counts
+an n-gram by the share of blocks that contain it: in the whole of it, nearly
+every n-gram occurs somewhere.  Landmark texts span a Nyström
 approximation of its feature space; a ridge regression in that space learns
 one output per language.  Scoring multiplies a batch of presence vectors with
 the landmarks' and the result with the regression weights.
@@ -10,6 +12,7 @@ the landmarks' and the result with the regression weights.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,7 @@ from tillroll.llm.workers import with_package
 
 GRAM_BITS = 13
 LONGEST_GRAM = 4
+BLOCK_BYTES = 2048
 PER_LANGUAGE = 600
 LANDMARKS_PER_LANGUAGE = 60
 BATCH = 64
@@ -31,16 +35,20 @@ _BASE = np.uint64(0x100000001B3)
 
 
 def gram_presence(text: str | None) -> np.ndarray:
-    """Which hashed byte n-grams a lower-cased text contains, as a 0/1 row."""
+    """The share of a lower-cased text's blocks that contain each hashed byte n-gram: 0 or 1 if it has one block."""
     row = np.zeros(1 << GRAM_BITS, dtype=np.float32)
     data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    for at in range(0, len(data), 1 << 18):
-        block = data[at : at + (1 << 18) + LONGEST_GRAM - 1].astype(np.uint64) + np.uint64(1)
+    blocks = max(1, -(-len(data) // BLOCK_BYTES))
+    bounds = [len(data) * i // blocks for i in range(blocks + 1)]
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        block = data[start : end + LONGEST_GRAM - 1].astype(np.uint64) + np.uint64(1)
+        present = np.zeros(len(row), dtype=bool)
         codes = np.zeros(len(block), dtype=np.uint64)
         for length in range(1, min(LONGEST_GRAM, len(block)) + 1):
             codes = codes[: len(block) - length + 1] * _BASE + block[length - 1 :]
-            row[mix(codes + np.uint64(length << 56)) >> np.uint64(64 - GRAM_BITS)] = 1
-    return row
+            present[mix(codes + np.uint64(length << 56)) >> np.uint64(64 - GRAM_BITS)] = True
+        row += present
+    return row / np.float32(blocks)
 
 
 class LanguageModel:
@@ -71,7 +79,7 @@ class LanguageModel:
 
 
 def _norms(rows: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(1, rows.sum(axis=1)))
+    return np.sqrt(np.maximum(1, np.einsum("ij,ij->i", rows, rows)))
 
 
 def train_language_model(docs: DataFrame, labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
@@ -83,14 +91,14 @@ def train_language_model(docs: DataFrame, labelled: DataFrame, per_language: int
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.packbits(gram_presence(t).astype(bool)).tobytes() for t in batch.column(1).to_pylist()]
+            packed = [zlib.compress(gram_presence(t).astype(np.float16).tobytes(), 1) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), batch.column(2)], ["doc_id", "grams", "label"])
 
     sample = labelled_sample(docs, labelled, per_language).withColumn("label", F.col("label").cast("string"))
     found = with_package(sample).mapInArrow(features, "doc_id long, grams binary, label string").toArrow().sort_by("doc_id")
     if not len(found):
         return None
-    rows = np.stack([np.unpackbits(np.frombuffer(g, np.uint8)) for g in found["grams"].to_pylist()]).astype(np.float32)
+    rows = np.stack([np.frombuffer(zlib.decompress(g), np.float16).astype(np.float32) for g in found["grams"].to_pylist()])
     languages = found["label"].to_pylist()
     landmarks = [i for name in sorted(set(languages)) for i in [j for j, own in enumerate(languages) if own == name][:LANDMARKS_PER_LANGUAGE]]
     return LanguageModel(rows, languages, np.array(landmarks))
