@@ -18,8 +18,13 @@ NEAR_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled documents teach; texts without letters go."""
+    """Documents in a language that the labelled documents teach; texts without letters go.
+
+    When no document is labelled, all texts with a letter stay.
+    """
     model = language_id.train_language_model(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

@@ -206,6 +206,12 @@ def test_long_texts_keep_their_language(spark):
     assert model.predict(np.stack([language_id.gram_presence(t) for _, t in long]))[0] == ["aa", "bb"]
 
 
+def test_corpus_without_labels_stays(docs, spark):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "").select("doc_id").collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 2, 3, 4, 5, 6, 9, 9, 12]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for df in (
