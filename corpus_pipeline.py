@@ -29,10 +29,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies (at least ``NEAR_PERCENT`` alike), and of rows that share an id."""
-    kept = near_duplicates.near_duplicate_components(docs, NEAR_PERCENT).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    """One document of each group of near copies (at least ``NEAR_PERCENT`` alike): that of the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id, or
+    without an id, are judged each for itself.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_components(keyed.select(F.col("_row").alias("doc_id"), "text"), NEAR_PERCENT)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = keyed.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

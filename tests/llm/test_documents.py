@@ -102,6 +102,13 @@ def test_corpus_drops_copies_of_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()] == [1]
 
 
+def test_corpus_judges_rows_not_ids(spark):
+    texts = [words(i, 80) for i in range(1, 5)]
+    rows = [(1, texts[0]), (2, texts[0] + " more"), (2, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    found = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in found) == sorted([(1, texts[0]), (2, texts[1]), (0, texts[2]), (0, texts[3])])
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     seen, expected = set(), {}
     for doc_id, text in sorted({(i, t or "") for i, t, *_ in rows if i is not None}):
