@@ -168,6 +168,14 @@ def test_nearest_vectors_find_true_neighbours(spark):
     assert hits >= 0.9 * 5 * 60
 
 
+def test_nearest_vectors_go_on_past_small_lists(spark):
+    one, other = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(i, one) for i in range(1500)] + [(i, other) for i in range(1500, 1503)]
+    vectors = nearest_vectors.usable(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    found = nearest_vectors.nearest(vectors, vectors.where("id IN (7, 1501)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(7, i) for i in range(5)] + [(1501, i) for i in (1500, 1502, 0, 1, 2)]
+
+
 def test_page_text_drops_furniture():
     long, short = "main words here " * 30, "more of the story " * 12
     html = (

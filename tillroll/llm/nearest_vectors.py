@@ -7,13 +7,15 @@ hash, so no task holds more than one part, however many copies a vector has.
 
 Centroids are searched through a graph of their neighbours.  A query visits
 the lists whose centroid is not much farther than the nearest one: few where
-vectors form clusters, many where distances are alike.  Within a list part the
+vectors form clusters, many where distances are alike.  If the nearest
+lists hold too few rows, the distance counts from the list that makes them
+enough.  Within a list part the
 cosine is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.workers import with_package
+from tillroll.sources.storage import ensure_checkpoint_dir
 
 SAMPLE_ROWS = 16_384
 LIST_ROWS = 512
@@ -97,6 +100,17 @@ class CentroidGraph:
             yield i, found[np.argsort(seen[found], kind="stable")][:most]
 
 
+    def search_enough(self, rows: np.ndarray, ratio: float, held: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray]]:
+        """As ``search``, but the distance counts from the nearest centroid by which lists ``held`` ``wanted`` ids, or from the last."""
+        for i, found in self.search(rows, ratio):
+            if held[found[0]] < wanted:
+                away = np.sqrt(np.maximum(0, 2 - 2 * (self.centroids @ rows[i])))
+                order = np.argsort(away, kind="stable")
+                last = min(int(np.searchsorted(np.cumsum(held[order]), wanted)), len(order) - 1)
+                found = order[away[order] <= away[order[last]] * ratio + 1e-12]
+            yield i, found
+
+
 def build_graph(rows: DataFrame) -> CentroidGraph | None:
     """Centroids for rows of (id, vector), fitted on at most about ``SAMPLE_ROWS`` of them chosen by hash."""
     count = rows.count()
@@ -110,8 +124,8 @@ def build_graph(rows: DataFrame) -> CentroidGraph | None:
     return CentroidGraph.fit(_unit(_matrix(sample)), int(np.clip(count // LIST_ROWS, 1, MOST_LISTS)))
 
 
-def _with_lists(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int | None) -> DataFrame:
-    """One row of (id, vector, list) for each posting list that ``rows`` reach within ``ratio``."""
+def _with_lists(rows: DataFrame, graph: CentroidGraph, find: Callable[[CentroidGraph, np.ndarray], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
+    """One row of (id, vector, list) for each posting list that ``find`` names for ``rows``."""
     shared = rows.sparkSession.sparkContext.broadcast((graph.centroids, graph.links))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +133,7 @@ def _with_lists(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int |
         for batch in batches:
             if not len(batch):
                 continue
-            found = list(search.search(_unit(_matrix(batch["vector"])), ratio, most))
+            found = list(find(search, _unit(_matrix(batch["vector"]))))
             take = pa.array(np.repeat([i for i, _ in found], [len(lists) for _, lists in found]))
             lists = np.concatenate([lists for _, lists in found]).astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch["id"].take(take), batch["vector"].take(take), pa.array(lists)], ["id", "vector", "list"])
@@ -137,11 +151,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     graph = build_graph(vectors)
     if graph is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    posted = _with_lists(vectors, graph, REPLICA_RATIO, REPLICAS)
-    sizes = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
+    ensure_checkpoint_dir(vectors.sparkSession)
+    posted = _with_lists(vectors, graph, lambda search, rows: search.search(rows, REPLICA_RATIO, REPLICAS))
+    places = posted.select("id", "list").checkpoint()
+    # Each id counts in one list only, so lists together hold at least the sum of their counts.
+    held = np.zeros(len(graph.centroids), dtype=np.int64)
+    for row in places.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held[row["list"]] = row["count"]
+    sizes = places.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
     parts = F.broadcast(sizes)  # a row per list, of which there are at most MOST_LISTS
     stored = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    asked = _with_lists(queries, graph, PROBE_RATIO, None).join(parts, "list")
+    asked = _with_lists(queries, graph, lambda search, rows: search.search_enough(rows, PROBE_RATIO, held, k + 1)).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
 
     def best(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
