@@ -44,6 +44,7 @@ _IS_WORD = np.ones(256, dtype=np.int8)
 _IS_WORD[list(_SEPARATORS)] = 0
 _KINDS = _IS_WORD.copy()
 _KINDS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
+_PLAIN = np.array([c > 127 or chr(c).isalnum() for c in range(256)], dtype=np.int8)
 _powers = {}
 
 
@@ -72,11 +73,12 @@ def _hash_block(block: np.ndarray, codes: np.ndarray, kinds: np.ndarray) -> tupl
     return mix(hashes), starts
 
 
-def word_hashes(texts, fold_case: bool = False, split_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts, fold_case: bool = False, split_marks: bool = False, skip_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of ``texts`` (null counts as empty).
 
     ``fold_case`` treats A-Z as a-z; ``split_marks`` takes runs of ASCII
-    punctuation as words of their own.
+    punctuation as words of their own; ``skip_marks`` takes only runs of ASCII
+    letters and digits and characters beyond ASCII.
 
     Returns the hashes of all words in order, and offsets such that text ``i``
     owns ``hashes[offsets[i]:offsets[i + 1]]``.
@@ -85,13 +87,14 @@ def word_hashes(texts, fold_case: bool = False, split_marks: bool = False) -> tu
     data = np.frombuffer(b" ".join(encoded) + b" ", dtype=np.uint8)
     lengths = np.fromiter((len(e) + 1 for e in encoded), dtype=np.int64, count=len(encoded))
     bounds = np.concatenate(([0], np.cumsum(lengths)))
+    kinds = _PLAIN if skip_marks else _KINDS if split_marks else _IS_WORD
     hashes, starts, at = [], [], 0
     while at < len(data):
         end = min(len(data), at + BLOCK_BYTES)
         while end < len(data) and _IS_WORD[data[end - 1]]:
             later = np.flatnonzero(_IS_WORD[data[end : end + BLOCK_BYTES]] == 0)
             end = end + int(later[0]) + 1 if len(later) else min(len(data), end + BLOCK_BYTES)
-        found, where = _hash_block(data[at:end], _CODES[fold_case], _KINDS if split_marks else _IS_WORD)
+        found, where = _hash_block(data[at:end], _CODES[fold_case], kinds)
         hashes.append(found)
         starts.append(where + at)
         at = end
