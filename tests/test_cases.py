@@ -61,11 +61,11 @@ def test_day_boundary(spark):
     assert [r.store for r in store_months.clean_store_months(spark, t).collect()] == [3]
 
 
-def test_return_only_day_does_not_make_a_clean_month(spark):
+def test_return_only_day_does_not_make_a_clean_month(spark, tmp_path):
     rows = days(2004, 10, 19) + [dict(saledate=D(2004, 10, 25), stype="R")]
     t = Tables(spark, txn_lines=lines(spark, rows))
     assert store_months.clean_store_months(spark, t).count() == 0
-    activity = store_months.store_month_activity(spark, t).collect()[0]
+    activity = store_months.store_month_activity(spark, t, target=str(tmp_path / "months")).collect()[0]
     assert (activity.purchase_days, activity.return_days, activity.any_days) == (19, 1, 20)
 
 
@@ -146,9 +146,9 @@ def test_income_band_edges(spark):
     assert [got[i] for i in range(len(incomes))] == [None, "low", "low", "med-low", "high", None, None]
 
 
-def test_type_code_case_and_blanks(spark):
+def test_type_code_case_and_blanks(spark, tmp_path):
     rows = [dict(saledate=D(2004, 10, 1), stype="P"), dict(saledate=D(2004, 10, 2), stype=" p "), dict(saledate=D(2004, 10, 3), stype="R"), dict(saledate=D(2004, 10, 4), stype=None), dict(saledate=D(2004, 10, 5), stype="X")]
-    row = store_months.store_month_activity(spark, Tables(spark, txn_lines=lines(spark, rows))).collect()[0]
+    row = store_months.store_month_activity(spark, Tables(spark, txn_lines=lines(spark, rows)), target=str(tmp_path / "months")).collect()[0]
     assert (row.purchase_lines, row.purchase_days, row.return_days, row.any_days) == (2, 2, 1, 5)
 
 
@@ -209,7 +209,7 @@ def test_shared_department_name_is_one_group(spark):
     assert [(r.department, r.lines_aug) for r in out] == [("SHOES", 2)]
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, tmp_path):
     empty = Tables(
         spark,
         txn_lines=lines(spark, []),
@@ -219,7 +219,7 @@ def test_empty_tables(spark):
     assert [r.item_count for r in items.catalog_item_count(spark, empty).collect()] == [0]
     assert [r.store_count for r in seasonality.common_weakest_months(spark, empty).collect()] == [0] * 12
     assert store_revenue.revenue_by_income_band(spark, empty).count() == 0
-    assert store_months.store_month_activity(spark, empty).count() == 0
+    assert store_months.store_month_activity(spark, empty, target=str(tmp_path / "months")).count() == 0
 
 
 @pytest.mark.parametrize("parts", [1, 3, 16])

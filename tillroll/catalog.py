@@ -5,39 +5,26 @@ from __future__ import annotations
 from tillroll.plans import (
     approximate,
     baskets,
+    comparisons,
     daily,
+    deliveries,
+    demand,
     departments,
     items,
     loading,
+    margins,
     models,
     quality,
+    ranges,
     seasonality,
     stock,
     store_months,
     store_revenue,
+    warehouse,
 )
 from tillroll.streaming import dedup, store_days, tracker
 from tillroll.streaming import store_months as streaming_store_months
 
-_MODULES = [
-    loading,
-    quality,
-    store_months,
-    store_revenue,
-    items,
-    departments,
-    seasonality,
-    stock,
-    daily,
-    baskets,
-    approximate,
-    models,
-    streaming_store_months,
-    store_days,
-    dedup,
-    tracker,
-]
-
 _NAMES = {
     loading: ["ingest_txn_lines", "quarantine_txn_lines", "upsert_txn_lines", "load_sku_info", "store_dimension"],
     quality: ["data_quality_report", "orphan_reference_report", "duplicate_line_report", "late_arrival_report"],
@@ -105,7 +92,14 @@ _NAMES = {
         "month_to_date_store_revenue",
         "register_activity",
         "store_week_revenue",
+        "register_utilisation",
     ],
+    deliveries: ["revenue_restatement", "excess_return_audit"],
+    ranges: ["sku_abc_classes", "sales_cube"],
+    demand: ["demand_forecast"],
+    warehouse: ["warehouse_load"],
+    comparisons: ["period_comparison"],
+    margins: ["department_gross_margin", "vendor_scorecard"],
     baskets: ["department_affinity_pairs", "frequent_sku_itemsets", "sku_association_rules", "sku_co_purchase_components"],
     approximate: ["approx_distinct_skus_by_store_month", "approx_basket_value_quantiles", "approx_heavy_hitter_skus"],
     models: ["store_similarity", "store_clustering", "store_revenue_forecast", "return_propensity_model", "sku_demand_segments"],
@@ -115,4 +109,4 @@ _NAMES = {
     tracker: ["streaming_clean_month_tracker"],
 }
 
-ANALYSES = {name: getattr(module, name) for module in _MODULES for name in _NAMES[module]}
+ANALYSES = {name: getattr(module, name) for module, names in _NAMES.items() for name in names}

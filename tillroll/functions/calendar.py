@@ -55,6 +55,14 @@ def outside_months(date: str | Column, months=(SKIPPED_MONTH,)) -> Column:
     return keep
 
 
+def day_mask(date: str | Column = "saledate", when: Column | None = None) -> Column:
+    """Aggregate: a bit for each day of month among the group's dates; masks of one month can be OR-ed."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(_col(date)) - 1)
+    if when is not None:
+        bit = F.when(when, bit)
+    return F.bit_or(bit)
+
+
 def active_days(date: str | Column = "saledate", when: Column | None = None) -> Column:
     """Aggregate: the number of distinct days of month among the group's dates.
 
@@ -62,10 +70,7 @@ def active_days(date: str | Column = "saledate", when: Column | None = None) ->
     count needs a single shuffle instead of the two of ``count(DISTINCT)``.
     It is exact only when the group fixes both year and month.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(_col(date)) - 1)
-    if when is not None:
-        bit = F.when(when, bit)
-    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
+    return F.coalesce(F.bit_count(day_mask(date, when)), F.lit(0)).cast("long")
 
 
 def days_in_month(date: str | Column = "saledate") -> Column:

@@ -8,7 +8,7 @@ that rings a large share of all lines sends only one partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,6 +162,35 @@ def keep_covered_months(
     return tagged.join(covered, [*keys, "yr", "mth"], "left_semi").drop("yr", "mth")
 
 
+def measures_by_period(
+    df: DataFrame,
+    keys: Sequence[str],
+    period: str | Column,
+    periods: dict[str, int],
+    measures: dict[str, tuple[Callable[[Column], Column], str | Column]],
+) -> DataFrame:
+    """Per key, several measures for each of several periods side by side.
+
+    ``periods`` names the values of ``period``, and ``measures`` gives an
+    aggregate and its column: ``{"nov": 11}`` and ``{"sales": (F.sum, "amt")}``
+    make a column ``nov_sales``.  One aggregate covers everything; a key without
+    rows in a period has NULL sums and zero counts there.
+    """
+    p = F.col(period) if isinstance(period, str) else period
+    columns = [
+        aggregate(F.when(p == value, F.col(column) if isinstance(column, str) else column)).alias(f"{name}_{measure}")
+        for measure, (aggregate, column) in measures.items()
+        for name, value in periods.items()
+    ]
+    return df.groupBy(*keys).agg(*columns)
+
+
+def percent_change(before: str | Column, after: str | Column) -> Column:
+    """The change from ``before`` to ``after`` in percent; NULL if either is NULL or ``before`` is 0."""
+    b, a = (F.col(c) if isinstance(c, str) else c for c in (before, after))
+    return F.try_divide(a - b, b) * 100
+
+
 def compare_periods(
     df: DataFrame,
     keys: Sequence[str],
@@ -174,13 +203,10 @@ def compare_periods(
 ) -> DataFrame:
     """Per key, the sums of ``value`` in two periods side by side, with ``after - before`` as ``change``.
 
-    One aggregate covers both periods; a period without a non-NULL value is
-    NULL, and so is the change.
+    A period without a non-NULL value is NULL, and so is the change.
     """
-    out = df.groupBy(*keys).agg(
-        period_sum(value, period, before).alias(names[0]),
-        period_sum(value, period, after).alias(names[1]),
-    )
+    out = measures_by_period(df, keys, period, {"before": before, "after": after}, {"value": (F.sum, value)})
+    out = out.withColumnsRenamed({"before_value": names[0], "after_value": names[1]})
     if change:
         out = out.withColumn(change, F.col(names[1]) - F.col(names[0]))
     return out

@@ -78,3 +78,34 @@ def extreme_period(
 def seasonality_counts(extremes: DataFrame, key: str = "store", month: str = "mth") -> DataFrame:
     """Number of entities whose extreme falls in each calendar month."""
     return extremes.groupBy(month).agg(F.count_distinct(key).alias("store_count"))
+
+
+def running_totals(df: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+    """Row numbers and exact running sums of ``value`` over the whole frame, without gathering it into one task.
+
+    Adds ``row``, ``before`` (the sum of all rows that sort first), and
+    ``total``; ``order`` has to settle ties.  Rows are range-partitioned in that
+    order and each partition runs its own sums.  One count and sum per partition
+    pass through a single task and give the others their start.  The dealt rows
+    are checkpointed before both uses, since range bounds come from a sample.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(*_order(order)).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sums = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    earlier, every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    starts = sums.select(
+        "_part",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum"),
+        F.sum("_sum").over(every).alias("total"),
+    )
+    own = Window.partitionBy("_part").orderBy(*_order(order))
+    preceding = F.coalesce(F.sum(value).over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        dealt.withColumn("_row", F.row_number().over(own))
+        .withColumn("_before", preceding)
+        .join(F.broadcast(starts), "_part")
+        .withColumn("row", F.col("_row") + F.col("_rows"))
+        .withColumn("before", F.col("_before") + F.col("_sum"))
+        .drop("_part", "_row", "_rows", "_before", "_sum")
+    )

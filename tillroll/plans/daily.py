@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import day_mask
 from tillroll.functions.codes import is_purchase, is_return
 from tillroll.sources.tables import tables
 
@@ -180,3 +181,31 @@ SELECT store, CAST(date_trunc('week', saledate) AS DATE) AS week_start,
 FROM txn_lines WHERE upper(trim(stype)) = 'P' AND saledate IS NOT NULL
 GROUP BY ALL
 """
+
+
+def register_utilisation(spark: SparkSession, source) -> DataFrame:
+    """The share of its store's trading days on which each register rang a purchase, to plan register counts.
+
+    A register is found in any line, whatever its type or date; one without a
+    purchase has no active days.  Lines are summed to register and month with a
+    mask of purchase dates; both counts of days come from these few rows.
+    """
+    lines = tables(spark, source).txn_lines
+    months = lines.groupBy("store", "register", F.trunc("saledate", "month").alias("month")).agg(day_mask("saledate", is_purchase()).alias("days"))
+
+    def counted(masks: DataFrame, key: list[str], name: str) -> DataFrame:
+        return masks.groupBy(*key).agg(F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).cast("long").alias(name))
+
+    registers = counted(months, ["store", "register"], "active_days")
+    stores = counted(months.groupBy("store", "month").agg(F.bit_or("days").alias("days")), ["store"], "trading_days")
+    return registers.join(stores, "store").select(
+        "store", "register", "active_days", "trading_days", F.try_divide("active_days", "trading_days").alias("utilisation")
+    )
+
+
+REGISTER_UTILISATION_SQL = """
+WITH p AS (SELECT store, register, CASE WHEN upper(trim(stype)) = 'P' THEN saledate END AS d FROM txn_lines),
+r AS (SELECT store, register, count(DISTINCT d) AS active_days FROM p GROUP BY ALL),
+s AS (SELECT store, count(DISTINCT d) AS trading_days FROM p GROUP BY ALL)
+SELECT store, register, active_days, trading_days, active_days::DOUBLE / nullif(trading_days, 0) AS utilisation FROM r JOIN s USING (store)
+"""

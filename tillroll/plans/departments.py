@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SKIPPED_MONTH, active_days
 from tillroll.functions.codes import is_purchase, is_return, norm_text
-from tillroll.operators.periods import exclude_months, keep_covered_months, rate
+from tillroll.operators.periods import exclude_months, keep_covered_months, measures_by_period, percent_change, rate
 from tillroll.operators.ranking import top_k_with_ties
 from tillroll.sources.tables import tables
 
@@ -44,16 +44,14 @@ def _rate_comparison(t, lines: DataFrame, min_days: int, before: int, after: int
     on covered months runs on those few rows.  The scan behind the coverage
     reads only store and date.
     """
-    b, a = names
-    m = F.month("saledate")
     days = _with_department(t, lines.where(is_purchase())).groupBy("store", "department", "saledate").agg(F.sum("amt").alias("amt"))
-    out = keep_covered_months(days, lines, min_days).groupBy("store", "department").agg(
-        F.sum(F.when(m == before, F.col("amt"))).cast(MONEY_SUM).alias(f"{b}_sales"),
-        F.sum(F.when(m == after, F.col("amt"))).cast(MONEY_SUM).alias(f"{a}_sales"),
-        F.count(F.when(m == before, F.lit(1))).alias(f"{b}_days"),
-        F.count(F.when(m == after, F.lit(1))).alias(f"{a}_days"),
+    covered = keep_covered_months(days, lines, min_days)
+    measures = {"sales": (F.sum, "amt"), "days": (F.count, F.lit(1))}
+    out = measures_by_period(covered, ["store", "department"], F.month("saledate"), dict(zip(names, (before, after))), measures)
+    return out.withColumns(
+        {f"{name}_sales": F.col(f"{name}_sales").cast(MONEY_SUM) for name in names}
+        | {f"{name}_rate": rate(f"{name}_sales", f"{name}_days") for name in names}
     )
-    return out.withColumn(f"{b}_rate", rate(f"{b}_sales", f"{b}_days")).withColumn(f"{a}_rate", rate(f"{a}_sales", f"{a}_days"))
 
 
 def _growth(t, before: int, after: int, floor, min_days: int, inclusive: bool) -> DataFrame:
@@ -61,7 +59,7 @@ def _growth(t, before: int, after: int, floor, min_days: int, inclusive: bool) -
     out = _rate_comparison(t, lines, min_days, before, after, ("nov", "dec"))
     above = (lambda c: F.col(c) >= floor) if inclusive else (lambda c: F.col(c) > floor)
     out = out.where(above("nov_sales") & above("dec_sales")).withColumn(
-        "pct_change", F.try_divide(F.col("dec_rate") - F.col("nov_rate"), F.col("nov_rate")) * 100
+        "pct_change", percent_change("nov_rate", "dec_rate")
     )
     return (
         _with_store(t, out)
@@ -156,12 +154,10 @@ FROM ({_rates_sql(8, 9, 'aug', 'sep', "WHERE NOT (saledate >= DATE '2005-08-01'
 def _count_comparison(t, before: int, after: int, measure: Callable[[Column], Column], skip) -> DataFrame:
     """``measure`` (an aggregate) of purchased quantities per store and department in two months, 0 if there are none."""
     purchases = exclude_months(t.txn_lines.where(is_purchase()), "saledate", skip)
-
-    def measured(month: int) -> Column:
-        return F.coalesce(measure(F.when(F.month("saledate") == month, F.col("quantity"))), F.lit(0)).cast("long")
-
-    out = _with_department(t, purchases).groupBy("store", "department").agg(measured(before).alias("b"), measured(after).alias("a"))
-    return _with_store(t, out).withColumn("decrease", F.col("b") - F.col("a"))
+    periods = {"before": before, "after": after}
+    out = measures_by_period(_with_department(t, purchases), ["store", "department"], F.month("saledate"), periods, {"n": (measure, "quantity")})
+    b, a = (F.coalesce(f"{name}_n", F.lit(0)).cast("long") for name in periods)
+    return _with_store(t, out.select("store", "department", b.alias("b"), a.alias("a"))).withColumn("decrease", F.col("b") - F.col("a"))
 
 
 def department_line_drop(spark: SparkSession, source, before: int = 8, after: int = 9, skip=(SKIPPED_MONTH,)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.bands import INCOME_BANDS, POPULATION_BANDS, label_bands
 from tillroll.functions.calendar import SKIPPED_MONTH
 from tillroll.functions.codes import norm_text
-from tillroll.operators.periods import clean_months, pooled_daily_rate, purchase_months
+from tillroll.operators.periods import clean_months, measures_by_period, percent_change, pooled_daily_rate, purchase_months, rate
 from tillroll.operators.ranking import global_rank, rank_within
 from tillroll.plans.store_months import CLEAN_MONTHS_SQL
 from tillroll.sources.tables import tables
@@ -284,12 +284,9 @@ def _growth_rates(t, before: int, after: int, min_days: int) -> DataFrame:
     months = purchase_months(t.txn_lines.where(F.month("saledate").isin(before, after)), skip=()).where(
         F.col("purchase_days") >= min_days
     )
-    b = F.col("mth") == before
-    a = F.col("mth") == after
-    return months.groupBy("store").agg(
-        F.try_divide(F.sum(F.when(b, F.col("purchase_revenue"))).cast("double"), F.sum(F.when(b, F.col("purchase_days")))).alias("nov_rate"),
-        F.try_divide(F.sum(F.when(a, F.col("purchase_revenue"))).cast("double"), F.sum(F.when(a, F.col("purchase_days")))).alias("dec_rate"),
-    )
+    periods = {"nov": before, "dec": after}
+    totals = measures_by_period(months, ["store"], "mth", periods, {"revenue": (F.sum, "purchase_revenue"), "days": (F.sum, "purchase_days")})
+    return totals.select("store", *(rate(f"{name}_revenue", f"{name}_days").alias(f"{name}_rate") for name in periods))
 
 
 def top_growth_store(spark: SparkSession, source, before: int = 11, after: int = 12, min_days: int = 20) -> DataFrame:
@@ -331,7 +328,7 @@ def store_growth_ranking(spark: SparkSession, source, before: int = 11, after: i
         _growth_rates(t, before, after, min_days)
         .where(F.col("nov_rate").isNotNull() & F.col("dec_rate").isNotNull())
         .withColumn("increase", F.col("dec_rate") - F.col("nov_rate"))
-        .withColumn("pct_change", F.try_divide(F.col("increase"), F.col("nov_rate")) * 100)
+        .withColumn("pct_change", percent_change("nov_rate", "dec_rate"))
     )
     return global_rank(rates, "increase", "growth_rank").select(
         "store", "nov_rate", "dec_rate", "increase", "pct_change", "growth_rank"

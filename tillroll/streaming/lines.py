@@ -28,12 +28,16 @@ def read_line_stream(spark: SparkSession, source, max_files_per_trigger: int | N
     """Transaction lines as a stream, file by file in arrival order.
 
     ``source`` is a table directory holding ``txn_lines.parquet`` (a file or a
-    folder of load files) or a landing folder of line files.
+    folder of load files), a landing folder of line files, or a
+    :class:`~tillroll.sources.tables.Tables` of a named database.
     """
     root = str(getattr(source, "root", None) or source)
-    reader = spark.readStream.schema(TXN_LINES)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if getattr(source, "database", None):
+        return reader.table(f"{source.database}.txn_lines").select(*TXN_LINES.fieldNames())
+    reader = reader.schema(TXN_LINES)
     table = os.path.join(root, "txn_lines.parquet")
     if path_exists(spark, table):
         fs, p = _fs(spark, table)
