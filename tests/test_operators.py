@@ -4,9 +4,11 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import in_months
 from tillroll.operators.matching import count_unmatched, most_dispersed
 from tillroll.operators.periods import compare_periods
 from tillroll.operators.ranking import global_rank
+from tillroll.sources.tables import Tables
 
 
 def test_compare_periods_nulls_and_other_periods(spark):
@@ -41,3 +43,17 @@ def test_global_rank_matches_a_plain_rank_over_many_partitions(spark):
     ranked = global_rank(rows, "value").select("value", "rank").toPandas()
     expected = ranked["value"].rank(method="min", ascending=False).astype(int)
     assert (ranked["rank"] == expected).all()
+
+
+def test_month_numbers_reach_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        lines = Tables(spark, root=sf001).txn_lines
+        found = lines.where(in_months("saledate", 11, 12))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThan(saledate,2004-12-01)" in plan[plan.index("PushedFilters") :]
+    assert found.count() == lines.where(F.month("saledate").isin(11, 12)).count() > 0
+    dates = spark.sql("SELECT explode(array(DATE '1999-11-03', DATE '1999-10-03', DATE '2031-12-01', DATE '2004-10-31')) AS d")
+    assert dates.where(in_months("d", 11, 12)).count() == 2

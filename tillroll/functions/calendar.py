@@ -40,6 +40,22 @@ def in_month(date: str | Column, year: int, month: int) -> Column:
     return (d >= F.lit(start)) & (d < F.lit(end))
 
 
+def in_months(date: str | Column, *months: int, years=range(2000, 2010)) -> Column:
+    """True when ``date`` falls in one of the calendar ``months`` of any year.
+
+    A month number alone does not reach the Parquet scan.  So the months of
+    ``years``, the chain's time, are given as date ranges too, with which the scan
+    skips files and row groups of other months; dates before and after those
+    years are always read.
+    """
+    d = _col(date)
+    ranges = (d < F.lit(dt.date(years[0], 1, 1))) | (d >= F.lit(dt.date(years[-1] + 1, 1, 1)))
+    for year in years:
+        for month in months:
+            ranges = ranges | in_month(d, year, month)
+    return ranges & F.month(d).isin(*months)
+
+
 def outside_months(date: str | Column, months=(SKIPPED_MONTH,)) -> Column:
     """Keep-predicate that drops the given year-months; rows with a NULL date stay.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import day_mask
+from tillroll.functions.calendar import day_mask, in_months
 from tillroll.functions.codes import is_purchase, norm_text
 from tillroll.operators.periods import measures_by_period, percent_change, rate
 from tillroll.sources.tables import tables
@@ -24,7 +24,7 @@ def period_comparison(spark: SparkSession, source, before: int = 11, after: int
     count their days.
     """
     t = tables(spark, source)
-    purchases = t.txn_lines.where(is_purchase() & F.month("saledate").isin(before, after))
+    purchases = t.txn_lines.where(is_purchase() & in_months("saledate", before, after))
     sums = {"revenue": F.sum("revenue").alias("revenue"), "lines": F.sum("lines").alias("lines"), "days": F.bit_or("days").alias("days")}
     skus = purchases.groupBy("store", "sku", F.trunc("saledate", "month").alias("month")).agg(
         F.sum("amt").alias("revenue"), F.count("quantity").alias("lines"), day_mask().alias("days")

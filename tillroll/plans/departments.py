@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import SKIPPED_MONTH, active_days
+from tillroll.functions.calendar import SKIPPED_MONTH, active_days, in_months
 from tillroll.functions.codes import is_purchase, is_return, norm_text
 from tillroll.operators.periods import exclude_months, keep_covered_months, measures_by_period, percent_change, rate
 from tillroll.operators.ranking import top_k_with_ties
@@ -55,7 +55,7 @@ def _rate_comparison(t, lines: DataFrame, min_days: int, before: int, after: int
 
 
 def _growth(t, before: int, after: int, floor, min_days: int, inclusive: bool) -> DataFrame:
-    lines = t.txn_lines.where(F.month("saledate").isin(before, after))
+    lines = t.txn_lines.where(in_months("saledate", before, after))
     out = _rate_comparison(t, lines, min_days, before, after, ("nov", "dec"))
     above = (lambda c: F.col(c) >= floor) if inclusive else (lambda c: F.col(c) > floor)
     out = out.where(above("nov_sales") & above("dec_sales")).withColumn(
@@ -328,7 +328,7 @@ def department_share_shift(spark: SparkSession, source, before: int = 11, after:
     t = tables(spark, source)
     m = F.month("saledate")
     per_pair = (
-        t.txn_lines.where(is_purchase() & m.isin(before, after))
+        t.txn_lines.where(is_purchase() & in_months("saledate", before, after))
         .groupBy("store", "sku")
         .agg(F.sum(F.when(m == before, F.col("amt"))).alias("b"), F.sum(F.when(m == after, F.col("amt"))).alias("a"))
     )

@@ -6,11 +6,11 @@ so joins see at most one row per store whatever the size of the line table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import INCOME_BANDS, POPULATION_BANDS, label_bands
-from tillroll.functions.calendar import SKIPPED_MONTH
+from tillroll.functions.calendar import SKIPPED_MONTH, in_months
 from tillroll.functions.codes import norm_text
 from tillroll.operators.periods import clean_months, measures_by_period, percent_change, pooled_daily_rate, purchase_months, rate
 from tillroll.operators.ranking import global_rank, rank_within
@@ -30,14 +30,8 @@ def _store_totals(t, min_days: int, skip) -> DataFrame:
 def store_daily_revenue(spark: SparkSession, source, min_days: int = 20, skip=(SKIPPED_MONTH,)) -> DataFrame:
     """Each store's pooled daily purchase revenue over its clean months, with market location and income."""
     t = tables(spark, source)
-    totals = _store_totals(t, min_days, skip)
-    return totals.join(t.store_msa, "store").select(
-        "store",
-        "msa_income",
-        "state",
-        "city",
-        F.try_divide(F.col("revenue").cast("double"), F.col("days")).alias("daily_revenue"),
-    )
+    rates = pooled_daily_rate(clean_months(t.txn_lines, min_days, skip=skip), ["store"])
+    return rates.join(t.store_msa, "store").select("store", "msa_income", "state", "city", "daily_revenue")
 
 
 STORE_DAILY_REVENUE_SQL = f"""
@@ -167,25 +161,13 @@ FROM b GROUP BY band_kind, band
 def income_extreme_stores(spark: SparkSession, source, min_days: int = 20, skip=(SKIPPED_MONTH,)) -> DataFrame:
     """The highest- and lowest-income stores with their daily revenue, ties kept.
 
-    The two extreme incomes form a two-row frame that is broadcast into an
-    equi-join, so no row is compared with every other.
+    The bounds come from a window over the one row per store, so lines are read once.
     """
-    candidates = store_daily_revenue(spark, source, min_days, skip).where(F.col("msa_income").isNotNull())
-    bounds = candidates.agg(F.max("msa_income").alias("hi"), F.min("msa_income").alias("lo"))
-    extremes = (
-        bounds.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("hi").alias("msa_income"), F.lit("highest").alias("label")),
-                    F.struct(F.col("lo").alias("msa_income"), F.lit("lowest").alias("label")),
-                )
-            ).alias("e")
-        )
-        .select("e.msa_income", "e.label")
-        .groupBy("msa_income")
-        .agg(F.when(F.count(F.lit(1)) > 1, F.lit("both")).otherwise(F.first("label")).alias("extreme"))
-    )
-    return candidates.join(F.broadcast(extremes), "msa_income").select(
+    income, every = F.col("msa_income"), Window.partitionBy()
+    candidates = store_daily_revenue(spark, source, min_days, skip).where(income.isNotNull())
+    bounded = candidates.withColumns({"hi": F.max(income).over(every), "lo": F.min(income).over(every)})
+    label = F.when(F.col("hi") == F.col("lo"), "both").when(income == F.col("hi"), "highest").when(income == F.col("lo"), "lowest")
+    return bounded.withColumn("extreme", label).where(F.col("extreme").isNotNull()).select(
         "store", "msa_income", "state", "city", "daily_revenue", "extreme"
     )
 
@@ -260,7 +242,7 @@ def store_rank_within_state(spark: SparkSession, source, min_days: int = 20, ski
         .join(stores, "store")
         .select("store", "state", F.try_divide(F.col("revenue").cast("double"), F.col("days")).alias("daily_revenue"))
     )
-    return rank_within(rates, ["state"], [F.col("daily_revenue").desc_nulls_last()], "state_rank")
+    return rank_within(rates, ["state"], [F.round("daily_revenue", 9).desc_nulls_last()], "state_rank")
 
 
 STORE_RANK_WITHIN_STATE_SQL = f"""
@@ -270,7 +252,7 @@ WITH r AS (
   FROM ({CLEAN_MONTHS_SQL}) c JOIN store_info s ON c.store = s.store
   GROUP BY c.store, upper(trim(s.state)))
 SELECT store, state, daily_revenue,
-  CAST(rank() OVER (PARTITION BY state ORDER BY daily_revenue DESC NULLS LAST) AS INTEGER) AS state_rank
+  CAST(rank() OVER (PARTITION BY state ORDER BY round(daily_revenue, 9) DESC NULLS LAST) AS INTEGER) AS state_rank
 FROM r
 """
 
@@ -281,7 +263,7 @@ def _growth_rates(t, before: int, after: int, min_days: int) -> DataFrame:
     Filtering to the two month numbers before the roll-up is safe here: only
     those months enter the rates.
     """
-    months = purchase_months(t.txn_lines.where(F.month("saledate").isin(before, after)), skip=()).where(
+    months = purchase_months(t.txn_lines.where(in_months("saledate", before, after)), skip=()).where(
         F.col("purchase_days") >= min_days
     )
     periods = {"nov": before, "dec": after}
@@ -330,7 +312,8 @@ def store_growth_ranking(spark: SparkSession, source, before: int = 11, after: i
         .withColumn("increase", F.col("dec_rate") - F.col("nov_rate"))
         .withColumn("pct_change", percent_change("nov_rate", "dec_rate"))
     )
-    return global_rank(rates, "increase", "growth_rank").select(
+    # Equal rises over different day counts can differ in the last digits.
+    return global_rank(rates.withColumn("rise", F.round("increase", 9)), "rise", "growth_rank").select(
         "store", "nov_rate", "dec_rate", "increase", "pct_change", "growth_rank"
     )
 
@@ -338,7 +321,7 @@ def store_growth_ranking(spark: SparkSession, source, before: int = 11, after: i
 STORE_GROWTH_RANKING_SQL = f"""
 SELECT store, nov_rate, dec_rate, dec_rate - nov_rate AS increase,
   (dec_rate - nov_rate) / NULLIF(nov_rate, 0) * 100 AS pct_change,
-  CAST(rank() OVER (ORDER BY dec_rate - nov_rate DESC) AS INTEGER) AS growth_rank
+  CAST(rank() OVER (ORDER BY round(dec_rate - nov_rate, 9) DESC) AS INTEGER) AS growth_rank
 FROM ({GROWTH_RATES_SQL}) WHERE nov_rate IS NOT NULL AND dec_rate IS NOT NULL
 """
 
