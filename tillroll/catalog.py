@@ -14,8 +14,10 @@ from tillroll.plans import (
     loading,
     margins,
     models,
+    pricing,
     quality,
     ranges,
+    replenishment,
     seasonality,
     stock,
     store_months,
@@ -102,7 +104,9 @@ _NAMES = {
     margins: ["department_gross_margin", "vendor_scorecard"],
     baskets: ["department_affinity_pairs", "frequent_sku_itemsets", "sku_association_rules", "sku_co_purchase_components"],
     approximate: ["approx_distinct_skus_by_store_month", "approx_basket_value_quantiles", "approx_heavy_hitter_skus"],
-    models: ["store_similarity", "store_clustering", "store_revenue_forecast", "return_propensity_model", "sku_demand_segments"],
+    models: ["store_similarity", "store_clustering", "store_revenue_forecast", "return_propensity_model", "sku_demand_segments", "store_market_potential"],
+    pricing: ["markdown_response", "revenue_change_drivers"],
+    replenishment: ["stock_transfer_plan", "suspected_stockouts"],
     streaming_store_months: ["incremental_store_month_activity"],
     store_days: ["streaming_store_day_revenue", "streaming_return_alerts"],
     dedup: ["streaming_line_dedup"],
