@@ -39,6 +39,7 @@ def rows():
         (None, base, "aa", "s1", 8),
         (12, "a" * 300, "bb", "s4", 9),
         (13, "!!! 123", "bb", "s4", 9),
+        (14, "one text<|endoftext|> and the next <|endoftext|", "bb", "s4", 9),
     ]
 
 
@@ -176,6 +177,14 @@ def test_nearest_vectors_go_on_past_small_lists(spark):
     assert [(r.query_id, r.vec_id) for r in found] == [(7, i) for i in range(5)] + [(1501, i) for i in (1500, 1502, 0, 1, 2)]
 
 
+def test_page_text_survives_missing_end_tags():
+    model = page_text.train_page_model()
+    article = "".join(f"<p>{words(i, 40)}</p>" for i in range(5))
+    expected = " ".join(words(i, 40) for i in range(5))
+    for start in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<body><nav><button>Menu</nav>", "<body><button>Menu"):
+        assert page_text.main_text(f"<html>{start}<article>{article}</article>", model) == expected
+
+
 def test_page_text_drops_furniture():
     long, short = "main words here " * 30, "more of the story " * 12
     html = (

@@ -17,8 +17,10 @@ tables.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +44,21 @@ _encodings: dict = {}
 
 
 def load_encoding(ranks_file: str | None = None):
-    """The byte-level BPE of a rank file (default: the 50k vocabulary in $TOKENIZER_DIR), kept per process."""
+    """The byte-level BPE of a rank file (default: the 50k vocabulary in $TOKENIZER_DIR), kept per process.
+
+    Tokens that stand for a whole marker, such as the end of a text, are those of
+    the JSON file beside it, if there is one.
+    """
     import tiktoken
 
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     if path not in _encodings:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[path] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        described, markers = Path(path).with_suffix(".json"), {}
+        if described.exists():
+            markers = {token["content"]: token["id"] for token in json.loads(described.read_text("utf-8"))["added_tokens"]}
+        _encodings[path] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=markers)
     return _encodings[path]
 
 
@@ -172,7 +181,7 @@ def pack_documents(
         rows = []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 rows.extend(packer.add(doc_id, ids))
                 if len(rows) >= 4096:
                     yield _batch(rows)

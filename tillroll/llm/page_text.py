@@ -27,6 +27,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea", "button"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "label", "mark", "q", "s", "samp"}
 INLINE |= {"small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "ins", "del", "img"}
+# What a head may hold; anything else begins the body.  Controls hold no blocks, so a block ends one that was left open.
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+CONTROLS = {"button", "select"}
+NO_BLOCKS = INLINE | VOID | {"option", "optgroup", "svg", "script", "style", "template"}
 CLOSES_ITSELF = {"li": {"ul", "ol"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"}, "option": {"select"}, "dd": {"dl"}, "dt": {"dl"}}
 TAGS = ["article", "main", "section", "div", "p", "nav", "header", "footer", "aside", "form", "ul", "li", "table", "h1", "h2", "blockquote", "body"]
 TOGETHER = 100
@@ -77,6 +81,10 @@ class PageTree(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
+            self._pop(len(self.open) - 1)
+        if tag not in NO_BLOCKS and (at := self._find(CONTROLS, set())) is not None:
+            self._pop(at)
         if tag in VOID:
             if tag not in INLINE:
                 self.text.append((0, None))
@@ -101,6 +109,8 @@ class PageTree(HTMLParser):
             self._pop(at)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._pop(len(self.open) - 1)
         if not self.hidden:
             own = self.open[-1][1]
             self.text.append((own, data))
@@ -237,7 +247,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     """All columns of ``pages`` except ``html``, with its main ``text`` (empty if there is none).
 
     Null and empty pages have no text, and broken markup is read as browsers
-    read it, as far as it goes.  An existing ``text`` column is replaced.
+    read it, as far as it goes: a head without an end stops where the body begins.  An existing ``text`` column is replaced.
     """
     trees = model or train_page_model()
     parts = (trees.depth, trees.trees)
