@@ -120,9 +120,10 @@ def test_repeated_passages_match_brute_force(docs, rows):
                 gone.update(range(p, p + 50))
         seen.update(runs)
         rest = bytes(b for p, b in enumerate(data) if p not in gone)
-        expected[doc_id] = (len(data), len(gone), hashlib.sha256(rest).hexdigest())
+        spans = sum(p - 1 not in gone for p in gone)
+        expected[doc_id] = (len(data), len(gone), spans, hashlib.sha256(rest).hexdigest())
     found = repeated_passages.remove_repeats(docs).where("doc_id IS NOT NULL").collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in found} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found} == expected
     assert repeated_passages.cut_repeats(docs).columns == docs.columns
 
 

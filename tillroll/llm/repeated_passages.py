@@ -23,7 +23,7 @@ to cut runs; they are dealt out once, compressed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,13 +38,15 @@ from tillroll.llm.workers import with_package
 LENGTH = 50
 CONTENT_BYTES = 6
 ANCHOR = 24
-INDEX_PART_BYTES = 36_000_000
+INDEX_PART_BYTES = 24_000_000
 BATCH_BYTES = 6_000_000
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWERS: dict[int, np.ndarray] = {}
+KINDS = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+FOUND_COLUMNS = ["bucket", "row_key", "removed", "open"]
 ENTRY = "part long, row_key binary, doc_id binary, count binary, anchor binary, content binary, place binary"
 
 
@@ -98,7 +100,7 @@ def segments(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class Levels:
-    """Sorted arrays of (anchor, content, doc_id, position), merged whenever two are of like size."""
+    """Suffix arrays as columns (anchor, content, position), merged whenever two are of like size."""
 
     def __init__(self):
         self.arrays = []
@@ -119,23 +121,29 @@ class Levels:
 
     @staticmethod
     def _sorted(columns) -> tuple[np.ndarray, ...]:
-        anchor, content, doc_id, position = columns
-        order = np.lexsort((doc_id, content, anchor))
-        return anchor[order], content[order], doc_id[order], position[order]
+        """In order of anchor and content.  Contents only matter where an anchor occurs more than once."""
+        anchor, content = columns[:2]
+        order = np.argsort(anchor)
+        again = anchor[order[1:]] == anchor[order[:-1]]
+        tied = np.flatnonzero(np.append(again, False) | np.insert(again, 0, False))
+        entries = order[tied]
+        order[tied] = entries[np.lexsort((content[entries], anchor[entries]))]
+        return tuple(column[order] for column in columns)
 
 
-def judge(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Over sorted entries: which have an earlier owner, which start a content, and whose anchor has several contents.
+def judge(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Over sorted entries: which have an earlier owner, and whose anchor has several contents.
 
     Content 0 stands for several contents at once and never matches.
     """
     new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     new_content = new_anchor | np.concatenate(([True], content[1:] != content[:-1]))
     start = np.flatnonzero(new_content)
-    removed = (np.repeat(doc_id[start], np.diff(np.append(start, len(doc_id)))) < doc_id) & (content != 0)
+    owner = np.repeat(np.minimum.reduceat(doc_id, start), np.diff(np.append(start, len(doc_id))))
+    removed = (owner < doc_id) & (content != 0)
     start = np.flatnonzero(new_anchor)
     contents = np.add.reduceat(new_content + 2 * (content == 0).astype(np.int32), start)
-    return removed, new_content, np.repeat(contents > 1, np.diff(np.append(start, len(doc_id))))
+    return removed, np.repeat(contents > 1, np.diff(np.append(start, len(doc_id))))
 
 
 def _packs(rows: list[tuple[int, int]], parts: int, anchor, content, place, owner) -> Iterator[tuple]:
@@ -229,27 +237,34 @@ def _scan_batch(rows, parts, anchor, content, place, owner) -> Iterator[tuple]:
     """Settle a batch's own matches with its suffix array; yield entries for the index and what is settled."""
     ids = np.array([r[1] for r in rows], np.int64)
     level = Levels()
-    level.add(anchor, content, ids[owner], np.arange(len(anchor)))
-    anchor, content, doc_id, position = level.whole()
-    removed, first, several = judge(anchor, content, doc_id)
-    equal = ~first & ~removed  # rows of one id, or repeated rows
-    single = (first | equal) & ~several
+    level.add(anchor, content, np.arange(len(anchor)))
+    anchor, content, position = level.whole()
+    removed, several = judge(anchor, content, ids[owner[position]])
     marker = np.concatenate(([True], anchor[1:] != anchor[:-1])) & several
-    sent = single | marker
+    sent = (~removed & ~several) | marker
     yield from _packs(rows, parts, anchor[sent], np.where(marker, 0, content)[sent].astype(content.dtype), place[position[sent]], owner[position[sent]])
-    done = removed | ((first | equal) & several)
+    done = removed | several
     for own, gone, open_ in _by_row(owner[position[done]], place[position[done]], removed[done]):
         yield _settled(rows[own], parts, gone, open_)
 
 
-def _index(entries: DataFrame) -> DataFrame:
-    """(row_key, removed, open): places of entries that have an earlier owner, and of those whose anchor has several contents."""
+def _index(entries: DataFrame, buckets: int) -> DataFrame:
+    """What the index says of each row: places of entries that have an earlier owner, and of those whose anchor has several contents.
+
+    Rows are bundled by bucket, so their number follows the index parts and
+    buckets, not the documents that have something in each part.
+    """
+
+    def bundled(rows) -> pd.DataFrame:
+        buckets_of = {}
+        for row in rows:
+            buckets_of.setdefault(row[0] % buckets, []).append(row)
+        return pd.DataFrame([(bucket, *map(list, zip(*own))) for bucket, own in buckets_of.items()], columns=FOUND_COLUMNS)
 
     def merge(packs: pd.DataFrame) -> pd.DataFrame:
         if packs["part"].iloc[0] < 0:
-            keys = [int(np.frombuffer(k, np.int64)[0]) for k in packs["row_key"]]
-            return pd.DataFrame({"row_key": keys, "removed": packs["anchor"], "open": packs["content"]})
-        levels, keys, owners, places, at, rows = Levels(), [], [], [], 0, 0
+            return bundled(zip((int(np.frombuffer(k, np.int64)[0]) for k in packs["row_key"]), packs["anchor"], packs["content"]))
+        levels, keys, ids, owners, places, at, rows = Levels(), [], [], [], [], 0, 0
         for pack in packs.itertuples(index=False):
             count = np.frombuffer(pack.count, "<u4")
             anchor = np.frombuffer(pack.anchor, "<u4")
@@ -257,18 +272,26 @@ def _index(entries: DataFrame) -> DataFrame:
             keys.append(np.frombuffer(pack.row_key, np.int64))
             owners.append(np.repeat(np.arange(rows, rows + len(count), dtype=np.uint32), count))
             places.append(_from_steps(pack.place))
-            doc_id = np.repeat(np.frombuffer(pack.doc_id, np.int64), count)
-            levels.add(anchor, content, doc_id, np.arange(at, at + len(anchor), dtype=np.uint32))
+            ids.append(np.frombuffer(pack.doc_id, np.int64))
+            levels.add(anchor, content, np.arange(at, at + len(anchor), dtype=np.uint32))
             at, rows = at + len(anchor), rows + len(count)
-        anchor, content, doc_id, position = levels.whole()
-        removed, _, several = judge(anchor, content, doc_id)
+        anchor, content, position = levels.whole()
+        owner = np.concatenate(owners)[position]
+        removed, several = judge(anchor, content, np.concatenate(ids)[owner])
         told = removed | (several & (content != 0))
-        position = position[told]
-        found = list(_by_row(np.concatenate(keys)[np.concatenate(owners)[position]], np.concatenate(places)[position], removed[told]))
-        return pd.DataFrame(found, columns=["row_key", "removed", "open"]).astype({"row_key": "int64"})
+        return bundled(_by_row(np.concatenate(keys)[owner[told]], np.concatenate(places)[position[told]], removed[told]))
 
-    merged = entries.groupBy("part").applyInPandas(merge, "row_key long, removed binary, open binary")
-    return merged.groupBy("row_key").agg(F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open"))
+    return entries.groupBy("part").applyInPandas(merge, "bucket long, row_key array<long>, removed array<binary>, open array<binary>")
+
+
+def _told(found: pa.Table) -> dict[int, tuple[list, list]]:
+    """For each row of one bucket, all its packed removed and open places."""
+    rows = {}
+    for keys, removed, open_ in zip(*(found[name].to_pylist() for name in FOUND_COLUMNS[1:])):
+        for key, *places in zip(keys, removed, open_):
+            for gathered, packed in zip(rows.setdefault(key, ([], [])), places):
+                gathered.append(packed)
+    return rows
 
 
 def removed_bytes(text: str, removed) -> np.ndarray:
@@ -280,56 +303,92 @@ def removed_bytes(text: str, removed) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def repeated_bytes(docs: DataFrame) -> DataFrame:
-    """(row_key, doc_id, text, rest, removed): each document with the starts of its repeated runs.
+def without_repeats(docs: DataFrame, cut: Callable[[str, np.ndarray], tuple], schema: str) -> DataFrame:
+    """Each document as ``cut`` makes it of its text and the mask of its repeated bytes, with ``rest``, a struct of its other columns.
 
-    ``text`` is compressed; ``_plain`` restores it.  ``rest`` holds the other columns.
+    ``schema`` names what ``cut`` returns.  Documents that share an id do not count
+    against each other, and a row without an id neither loses bytes nor counts
+    against others.
 
-    ``removed`` packs the starts, in bytes of the UTF-8 text, as ranges;
-    ``removed_bytes`` turns them into a mask.  Documents that
-    share an id do not count against each other, and a row without an id
-    neither loses bytes nor counts against others.
+    Texts are dealt out once, compressed, in buckets of about ``BATCH_BYTES``.  They
+    meet there first with what the index says of their segments, then with what it
+    says of single runs.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*others) if others else F.struct(F.lit(0).alias("none"))
     texts = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), rest.alias("rest"))
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     total = texts.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
-    parts = int(total // INDEX_PART_BYTES) + 1
+    parts, buckets = int(total // INDEX_PART_BYTES) + 1, int(total // BATCH_BYTES) + 1
 
     def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _in_batches(batches, parts, lambda text, removed, open_: segments(text)[:3])
-
-    def index_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _in_batches(batches, parts, _open_runs, _whole_segments)
+        rows, found, size = [], [], 0
+        for batch in batches:
+            for key, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                rows.append((key, doc_id))
+                found.append(segments(text)[:3])
+                size += len(text)
+                if size >= BATCH_BYTES:
+                    yield _entries(_scanned(rows, parts, found))
+                    rows, found, size = [], [], 0
+        yield _entries(_scanned(rows, parts, found))
+
+    def index_runs(own: pa.Table, found: pa.Table) -> pa.Table:
+        told, rows, runs, settled = _told(found), [], [], []
+        for key, doc_id, packed in zip(*(own[name].to_pylist() for name in ("row_key", "doc_id", "text"))):
+            if key in told:
+                text, (removed, open_) = _plain(packed), (_spread(*_ranges(places)) for places in told[key])
+                whole, *open_runs = _known_runs(text, removed, open_)
+                settled += [_settled((key, doc_id), parts, gone, kept) for _, gone, kept in _by_row(np.zeros_like(whole), whole, whole >= 0)]
+                rows.append((key, doc_id))
+                runs.append(open_runs)
+        return pa.Table.from_batches([_entries(settled + _scanned(rows, parts, runs))])
+
+    out = pa.schema([(name, KINDS[kind]) for name, kind in (column.split() for column in schema.split(", "))])
+
+    def cut_runs(own: pa.Table, found: pa.Table) -> pa.Table:
+        told, made = _told(found), []
+        for key, packed in zip(own["row_key"].to_pylist(), own["text"].to_pylist()):
+            text = _plain(packed)
+            made.append(cut(text, removed_bytes(text, told.get(key, ([],))[0])))
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*made) if made else [()] * len(out), out.types)]
+        return pa.table([own["doc_id"], *columns, own["rest"]], ["doc_id", *out.names, "rest"])
 
     keyed = texts.where("doc_id IS NOT NULL")
-    found = _index(keyed.select("row_key", "doc_id", "text").mapInArrow(index_segments, ENTRY))
-    # Both joins take every column, so that they share one exchange of the texts.
-    packed = texts.select("row_key", "doc_id", "text", "rest")
-    by_key = packed.mapInArrow(_compress, packed.withColumn("text", F.encode("text", "utf-8")).schema).repartition("row_key")
-    told = by_key.join(found, "row_key").select("row_key", "doc_id", "text", "removed", "open", "rest")
-    runs = _index(told.mapInArrow(index_runs, ENTRY)).select("row_key", "removed")
-    return by_key.join(runs, "row_key", "left")
-
-
-def _whole_segments(text: str, removed: np.ndarray) -> np.ndarray:
-    """Starts of all runs of the segments that begin at ``removed``."""
+    found = _index(keyed.select("row_key", "doc_id", "text").mapInArrow(index_segments, ENTRY), buckets)
+    bucket = F.pmod("row_key", F.lit(buckets)).alias("bucket")
+    # Both passes take every column, so that they share one exchange of the texts.
+    packed = texts.select(bucket, "row_key", "doc_id", "text", "rest")
+    dealt = packed.mapInArrow(_compress, packed.withColumn("text", F.encode("text", "utf-8")).schema).groupBy("bucket")
+    runs = _index(dealt.cogroup(found.groupBy("bucket")).applyInArrow(index_runs, ENTRY), buckets)
+    made = docs.sparkSession.createDataFrame([], f"doc_id long, {schema}").schema.add("rest", packed.schema["rest"].dataType)
+    return dealt.cogroup(runs.groupBy("bucket")).applyInArrow(cut_runs, made)
+
+
+def _known_runs(text: str, removed: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts of all runs in the segments that begin at ``removed``; then hash, its upper half and start of those that begin at ``open_``."""
     _, _, first, count = segments(text)
-    taken = np.isin(first, removed)
-    return _spread(first[taken], count[taken])
 
+    def starts(begin):
+        taken = np.isin(first, begin)
+        return _spread(first[taken], count[taken])
 
-def _open_runs(text: str, removed: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, its upper half, start) of every single run of the segments that begin at ``open_``."""
-    starts = _whole_segments(text, open_)
+    whole, single = starts(removed), starts(open_)
     hashes = [_NONE]
-    for at, data in text_blocks(text):
-        inside = starts[(starts >= at) & (starts < at + BLOCK)] - at
+    for at, data in text_blocks(text) if len(single) else ():
+        inside = single[(single >= at) & (single < at + BLOCK)] - at
         if len(inside):
             hashes.append(Runs(data).hashes(inside, inside + LENGTH))
     hashes = np.concatenate(hashes)
-    return hashes, np.maximum(1, hashes >> np.uint64(32)).astype("<u4"), np.sort(starts)
+    return whole, hashes, np.maximum(1, hashes >> np.uint64(32)).astype("<u4"), single
+
+
+def _scanned(rows: list[tuple[int, int]], parts: int, found: list) -> list[tuple]:
+    """The index entries of one batch of rows, each with its (anchor, content, place)."""
+    if not any(len(own[0]) for own in found):
+        return []
+    anchor, content, place = (np.concatenate(part) for part in zip(*found))
+    return list(_scan_batch(rows, parts, anchor, content, place, np.repeat(np.arange(len(rows)), [len(own[0]) for own in found])))
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,57 +404,17 @@ def _plain(text: str | bytes) -> str:
     return text if isinstance(text, str) else zstandard.ZstdDecompressor().decompress(text).decode("utf-8", "surrogatepass")
 
 
-def _in_batches(batches, parts: int, keys_of, settled_of=None) -> Iterator[pa.RecordBatch]:
-    """Gather rows up to ``BATCH_BYTES`` of text and scan them as one batch of the index."""
-    rows, found, size = [], [], 0
-
-    def flush():
-        anchor, content, place = (np.concatenate(part) for part in zip(*found))
-        owner = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
-        return _entries(list(_scan_batch(rows, parts, anchor, content, place, owner))) if len(anchor) else None
-
-    for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns[:5]] + [[None] * len(batch)] * max(0, 5 - batch.num_columns)
-        for key, doc_id, text, removed, open_ in zip(*columns):
-            text, removed, open_ = _plain(text), _spread(*_ranges(removed)), _spread(*_ranges(open_))
-            if settled_of and len(removed):
-                starts = settled_of(text, removed)
-                yield _entries([_settled((key, doc_id), parts, gone, kept) for _, gone, kept in _by_row(np.zeros_like(starts), starts, starts >= 0)])
-            rows.append((key, doc_id))
-            found.append(keys_of(text, removed, open_))
-            size += len(text)
-            if size >= BATCH_BYTES:
-                if (packed := flush()) is not None:
-                    yield packed
-                rows.clear()
-                found.clear()
-                size = 0
-    if rows and (packed := flush()) is not None:
-        yield packed
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every document without its repeated passages.
 
     ``kept`` holds the remaining bytes; cuts may fall inside a character.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text, starts in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
-                text = _plain(text)
-                data = text.encode("utf-8", "surrogatepass")
-                gone = removed_bytes(text, starts)
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                found.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
-            numbers = list(zip(*found)) or [()] * 4
-            kinds = [pa.int64()] * 3 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *[pa.array(n, k) for n, k in zip(numbers, kinds)]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-            )
-
-    return repeated_bytes(docs.select("doc_id", "text")).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(text: str, gone: np.ndarray) -> tuple:
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        return len(data), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes()
+
+    return without_repeats(docs.select("doc_id", "text"), cut, "n_bytes long, n_removed long, n_spans long, kept binary").drop("rest")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -405,18 +424,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     without an id stay as they are.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for packed, starts in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
-                text = _plain(packed)
-                left = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)[~removed_bytes(text, starts)]
-                texts.append(left.tobytes().decode("utf-8", "ignore"))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), batch["rest"]], ["doc_id", "text", "rest"])
-
-    rows = repeated_bytes(docs)
-    schema = rows.select("doc_id", F.lit("").cast("string").alias("text"), "rest").schema
-    rest = rows.mapInArrow(cut, schema).select("doc_id", "text", "rest.*")
+    def cut(text: str, gone: np.ndarray) -> tuple:
+        left = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)[~gone]
+        return (left.tobytes().decode("utf-8", "ignore"),)
+
+    rest = without_repeats(docs, cut, "text string").select("doc_id", "text", "rest.*")
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(docs.columns)
