@@ -79,21 +79,48 @@ def test_mixture_reaches_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs).count() == found["copies"].sum()
 
 
-def test_near_duplicates_match_brute_force(docs, rows):
+def near_groups(rows):
+    """The size of each text's shingle set and the least id it is linked with, by comparing all pairs."""
+
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
     sets = {i: shingles(text) for i, text, *_ in rows if i is not None}
-    component = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+    shared = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets}
+    links = [(a, b) for (a, b), n in shared.items() if n and 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)]
+    component, before = {i: i for i in sets}, None
+    while component != before:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def test_near_duplicates_match_brute_force(docs, rows):
     found = near_duplicates.near_duplicate_components(docs).where("doc_id IS NOT NULL").collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(rows)
+
+
+@pytest.mark.parametrize("block", [3, 20])
+def test_near_duplicates_in_blocks_match_brute_force(spark, monkeypatch, block):
+    """Groups far larger than a block: near copies around two texts, a chain of slow changes, and a passage that others share."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    random, texts = np.random.default_rng(5), []
+    for base in (words(1, 90).split(), words(2, 90).split()):
+        for _ in range(60):
+            copy = list(base)
+            for at in random.integers(0, 90, random.integers(1, 4)):
+                copy[at] = f"x{random.integers(1000)}"
+            texts.append(" ".join(copy))
+    chain = words(3, 400).split()
+    texts += [" ".join(chain[i : i + 100]) for i in range(0, 300, 6)]
+    texts += [words(4, 40) + " " + words(10 + i, 60) for i in range(60)]
+    rows = [(int(i), text) for i, text in zip(random.permutation(len(texts)), texts)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = near_groups(rows)
+    assert 60 < len({component for _, component in expected.values()}) < 200
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
 def test_corpus_drops_copies_of_four_fifths(spark):
@@ -234,7 +261,7 @@ def test_long_texts_keep_their_language(spark):
 def test_corpus_without_labels_stays(docs, spark):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, unlabelled, "").select("doc_id").collect()
-    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 2, 3, 4, 5, 6, 9, 9, 12]
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 2, 3, 4, 5, 6, 9, 9, 12, 14]
 
 
 def test_empty_tables(spark):
