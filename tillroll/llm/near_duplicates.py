@@ -2,19 +2,14 @@
 
 A document is the set of its distinct five-word shingles.  Documents with
 equal sets count as one from the start.  Each set keeps its 16 least hashes.
-Two sets as similar as asked share several of these, so it is enough to look
-each set up under its rarest retained values: passages that very many documents
-share are hardly ever among them, and need no cut-off.
-
-Sets that meet in the list of a value are compared there.  The overlap of larger
-sketches weeds out most pairs; the rest are verified on their full sets.  A
-comparison reports one link per document it connects, not one per pair.
-
-A long list is dealt into blocks, and each block is compared by itself.  The
-lists of a large group of copies are dealt differently, so this joins nearly all
-of the group at a cost in proportion to its size.  Only sets that are then still
-apart from the rest of their list are compared across blocks: first by their
-retained hashes, and on their full sets where those overlap enough.
+Two sets as similar as asked share several of these (at 85%, five; at 80%,
+four), so it is enough to look each set up under its rarest retained values:
+passages that very many documents share are hardly ever among them, and need
+no cut-off.
+
+Sets that meet in the list of a value are compared in blocks.  The overlap of
+larger sketches weeds out most pairs; the rest are verified on their full sets.
+A block reports one link per document it connects, not one per pair.
 """
 
 from __future__ import annotations
@@ -36,18 +31,17 @@ from tillroll.sources.storage import ensure_checkpoint_dir
 SHINGLE = 5
 SIMILAR_PERCENT = 85
 RETAINED = 16
-MISSED = 1e-9
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 1 << 20
+MISSED = 2.5e-7
+BLOCK_SETS = 1024
 BUNDLED_SETS = 256
 COMPARED = 64
 COMPARED_SHARE = 0.5
-COLUMNS = 4096
+COLUMNS = 1024
 HASHED_TOGETHER = 500
 
 
-def shingle_sets(texts) -> Iterator[np.ndarray]:
-    """The shingles of each text in turn, hashed a few texts at a time."""
+def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The shingles of each text in turn; only a few texts are hashed at a time."""
     for at in range(0, len(texts), HASHED_TOGETHER):
         words, offsets = word_hashes(texts[at : at + HASHED_TOGETHER], fold_case=True)
         for start, end in zip(offsets[:-1], offsets[1:]):
@@ -94,98 +88,49 @@ def shared_values(percent: int) -> int:
     return max(1, count)
 
 
-def shared_by(size, least: int):
-    """How many values a set that retains ``size`` of them shares with a similar one: ``least``, or its part if it is small."""
-    return size * least // RETAINED
-
-
 def meeting_places(sets: DataFrame, least: int) -> DataFrame:
-    """(value, set_id, doc_id, blocks): each set under the rarest of its retained values, where others are too.
+    """(value, set_id, doc_id): each set under the rarest of its retained values, where others are too.
 
     Of ``c`` values that other sets retain as well, the ``c - s + 1`` rarest
-    are enough to meet every set that shares ``s`` of them.  Values under which
-    the same sets meet are listed once.  ``blocks`` says into how many parts of
-    bounded size the list of the value is dealt.
+    are enough to meet every set that shares ``s`` of them: ``least``, or its
+    part for a set that retains fewer than ``RETAINED``.  Values under which
+    the same sets meet are listed once.
     """
-    single = sets.select("set_id", "doc_id", "n_shingles", F.size("retained").alias("size"), F.explode("retained").alias("value"))
+    single = sets.select("set_id", "doc_id", F.size("retained").alias("size"), F.explode("retained").alias("value"))
     counts = single.groupBy("value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     shared = F.greatest(F.lit(1), F.floor(F.col("size") * least / RETAINED)).cast("int")
     rarest = (
         single.join(counts, "value")
-        .groupBy("set_id", "doc_id", "n_shingles", "size")
+        .groupBy("set_id", "doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "value"))).alias("values"))
         .withColumn("values", F.slice("values", F.lit(1), F.greatest(F.lit(0), F.size("values") - shared + 1)))
-        .select("set_id", "doc_id", "n_shingles", F.explode("values.value").alias("value"))
+        .select("set_id", "doc_id", F.explode("values.value").alias("value"))
         .checkpoint()
     )
-    lists = rarest.groupBy("value").agg(
-        F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("set_id")).alias("members")
-    )
-    distinct = lists.where("sets > 1").groupBy("sets", "members").agg(F.min("value").alias("value"), F.max("shingles").alias("shingles"))
-    parts = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES))
-    blocks = F.least("sets", parts).cast("int").alias("blocks")
-    return rarest.select("set_id", "doc_id", "value").join(distinct.select("value", blocks), "value")
-
-
-def dealt(parts) -> F.Column:
-    """The part of its value's list that a set belongs to."""
-    return F.pmod(F.xxhash64("set_id", "value"), parts).cast("int")
+    lists = rarest.groupBy("value").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    distinct = lists.where("sets > 1").groupBy("sets", "members").agg(F.min("value").alias("value"))
+    return rarest.join(distinct.select("value", "sets"), "value")
 
 
-def within_blocks(places: DataFrame, bundles: int) -> DataFrame:
-    """(bundle, meeting, set_id, doc_id): every set meets those of its own block; short lists are bundled."""
-    meeting = F.xxhash64("value", dealt(F.col("blocks")))
-    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("value"), F.lit(bundles))).otherwise(meeting)
-    return places.select(bundle.alias("bundle"), meeting.alias("meeting"), "set_id", "doc_id")
+def in_blocks(places: DataFrame, bundles: int) -> DataFrame:
+    """Deal out the sets of each value so that any two meet in a group of bounded size.
 
-
-def across_blocks(places: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """(meeting, set_id, doc_id, component, retained): sets of long lists that other blocks may still link.
-
-    The largest component of a list needs no comparison within itself.  The
-    sets outside it are dealt into blocks of their own, and each of these meets
-    every block of the list.
+    A long list is cut into blocks by hash, and every pair of blocks is a group.
+    Short lists are bundled, to keep the number of groups in proportion.
     """
-    members = (
-        places.where("blocks > 1")
-        .join(labels, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    sizes = members.groupBy("value", "component").agg(F.count(F.lit(1)).alias("sets"))
-    lists = (
-        sizes.groupBy("value")
-        .agg(F.max(F.struct("sets", "component")).alias("main"), F.sum("sets").alias("sets"))
-        .select("value", F.col("main.component").alias("main"), (F.col("sets") - F.col("main.sets")).alias("apart"), "sets")
-        .where("apart > 0")
-    )
-    outer = F.ceil(F.col("apart") * F.col("blocks") / F.col("sets")).cast("int")
-    as_any = F.transform(F.sequence(F.lit(0), F.col("outer") - 1), lambda i: F.struct(i.alias("i"), dealt(F.col("blocks")).alias("j")))
-    as_outer = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(dealt(F.col("outer")).alias("i"), j.alias("j")))
-    meetings = F.when(F.col("component") == F.col("main"), as_any).otherwise(F.array_union(as_any, as_outer))
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    paired = places.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
+    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("value"), F.lit(bundles))).otherwise(F.xxhash64("value", "low", "high"))
     return (
-        members.join(lists, "value")
-        .withColumn("outer", outer)
-        .join(sets.select("set_id", "retained"), "set_id")
-        .select("value", "set_id", "doc_id", "component", "retained", F.explode(meetings).alias("at"))
-        .select(F.xxhash64("value", "at.i", "at.j").alias("meeting"), "set_id", "doc_id", "component", "retained")
+        paired.where("own != other OR blocks = 1")
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .select(bundle.alias("bundle"), "value", "set_id", "doc_id")
     )
 
 
-def suspects(met: DataFrame, least: int) -> DataFrame:
-    """(meeting, set_id, doc_id): sets of different components that share enough retained values, by connected groups."""
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        retained = [np.asarray(values) for values in group["retained"]]
-        size, component = np.array([len(r) for r in retained]), group["component"].to_numpy()
-        likely = _overlaps(retained) >= np.maximum(1, shared_by(np.minimum.outer(size, size), least))
-        likely &= component[:, None] != component
-        names = mix(group["meeting"].to_numpy() ^ group["set_id"].to_numpy()).astype(np.int64)
-        parts = [group.iloc[own].assign(meeting=names[own[0]]) for own in _connected(likely)]
-        return pd.concat(parts or [group.iloc[:0]])[["meeting", "set_id", "doc_id"]]
-
-    return met.groupBy("meeting").applyInPandas(compare, "meeting long, set_id long, doc_id long")
-
-
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of every two sets, by products of their membership columns."""
     values, member = np.unique(np.concatenate(sets), return_inverse=True)
@@ -228,21 +173,24 @@ def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     for group in _connected(likely):
         full = [sets[i] for i in group]
         size = np.array([len(s) for s in full], dtype=np.float64)
-        shared = _overlaps(full).astype(np.float64)
-        similar = 100 * shared >= percent * (np.add.outer(size, size) - shared)
+        similar = np.zeros((len(full), len(full)), dtype=bool)
+        for row, shared in enumerate(_overlaps(full)):  # row by row, as whole matrices of doubles would be large
+            similar[row] = (100 + percent) * shared.astype(np.float64) >= percent * (size + size[row])
         np.fill_diagonal(similar, False)
         for members in _connected(similar):
             found += [(int(group[members[0]]), int(group[i])) for i in members[1:]]
     return found
 
 
-def verified_links(docs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links between set ids that connect those of each meeting as all similar pairs would, by their whole texts."""
+def similar_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between set ids that connect all sets of at least the asked similarity."""
+    bundles = int(sets.count() // BUNDLED_SETS) + 1
+    placed = in_blocks(meeting_places(sets, shared_values(percent)), bundles)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         edges = []
-        for _, members in group.groupby("meeting", sort=False):
+        for _, members in group.groupby("value", sort=False):
             unique = {}
             for name, values in zip(members["set_id"], shingle_sets(members["text"].tolist())):
                 if set_id(values) == name:  # not another text with the same doc_id
@@ -252,30 +200,7 @@ def verified_links(docs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
                 edges += [(names[i], names[j]) for i, j in links_among(list(unique.values()), percent)]
         return pd.DataFrame(edges, columns=["a", "b"]).astype("int64")
 
-    return met.join(texts, "doc_id").groupBy("bundle").applyInPandas(verify, "a long, b long").distinct()
-
-
-def similar_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, component) of every set that is linked with another over similarities of at least ``percent``."""
-    least = shared_values(percent)
-    places = meeting_places(sets, least).checkpoint()
-    total = sets.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
-    bundles = max(total[0] // BUNDLED_SETS, (total[1] or 0) // BLOCK_SHINGLES) + 1
-    labels = connected_components(verified_links(docs, within_blocks(places, bundles), percent), "a", "b")
-    labels = labels.withColumnRenamed("node", "set_id")
-    if places.where("blocks > 1").isEmpty():
-        return labels
-    left = suspects(across_blocks(places, labels, sets), least).checkpoint()
-    bundle = F.pmod("meeting", F.lit(left.count() // BUNDLED_SETS + 1))
-    links = verified_links(docs, left.withColumn("bundle", bundle), percent).checkpoint()
-    if links.isEmpty():
-        return labels
-    ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    labels = labels.join(ends, "set_id", "full").select("set_id", F.coalesce("component", "set_id").alias("component")).checkpoint()
-    for end in ("a", "b"):
-        links = links.join(labels.select(F.col("set_id").alias(end), F.col("component").alias(f"{end}_component")), end)
-    joined = connected_components(links, "a_component", "b_component").select(F.col("node").alias("component"), F.col("component").alias("whole"))
-    return labels.join(joined, "component", "left").select("set_id", F.coalesce("whole", "component").alias("component"))
+    return placed.join(texts, "doc_id").groupBy("bundle").applyInPandas(verify, "a long, b long").distinct()
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -292,10 +217,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = SIMILAR_PERCENT) -
     sets = (
         rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("retained").alias("retained"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min("retained").alias("retained"))
         .checkpoint()
     )
-    named = sets.select("set_id", "doc_id").join(similar_sets(docs, sets, percent), "set_id", "left")
+    labels = connected_components(similar_sets(docs, sets, percent), "a", "b")
+    named = sets.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     known = named.join(least, "component").select("set_id", "component_id")
